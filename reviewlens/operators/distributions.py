@@ -57,7 +57,8 @@ def histogram_edges(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
                         F.when(F.col("edge") > 0, F.abs(F.log10("edge"))).alias("magnitude"))
 
 
-def exact_order_statistics(df: DataFrame, value: str, ranks: list[int], buckets: int = 4096) -> dict[int, float]:
+def exact_order_statistics(df: DataFrame, value: str, ranks: list[int], buckets: int = 4096,
+                           bounds: tuple[float, float] | None = None) -> dict[int, float]:
     """Values at 0-based ascending ``ranks``, exactly.
 
     Distinct values with their multiplicities are counted into equal-width
@@ -66,8 +67,10 @@ def exact_order_statistics(df: DataFrame, value: str, ranks: list[int], buckets:
     running count, partitioned by bucket, finds the exact value.
     """
     values = _clean(df, value)
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    lo, hi = stats["lo"], stats["hi"]
+    if bounds is None:
+        stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        bounds = (stats["lo"], stats["hi"])
+    lo, hi = bounds
     if lo is None:
         return {}
     if lo == hi:
@@ -91,14 +94,21 @@ def exact_order_statistics(df: DataFrame, value: str, ranks: list[int], buckets:
     return {row["rank"]: row["v"] for row in found}
 
 
-def exact_quantile(df: DataFrame, value: str, probs: list[float]) -> dict[float, float]:
-    """Quantiles interpolated linearly at position p*(N-1) of the sorted values."""
-    n = _clean(df, value).count()
+def exact_quantile(df: DataFrame, value: str, probs: list[float],
+                   summary: tuple[int, float, float] | None = None) -> dict[float, float]:
+    """Quantiles interpolated linearly at position p*(N-1) of the sorted values.
+
+    ``summary`` (count, min, max) may be passed when already known.
+    """
+    if summary is None:
+        row = _clean(df, value).agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
+        summary = (row[0], row[1], row[2])
+    n = summary[0]
     if n == 0:
         return {}
     positions = {p: p * (n - 1) for p in probs}
     ranks = sorted({r for pos in positions.values() for r in (math.floor(pos), math.ceil(pos))})
-    at = exact_order_statistics(df, value, ranks)
+    at = exact_order_statistics(df, value, ranks, bounds=(summary[1], summary[2]))
     out = {}
     for p, pos in positions.items():
         a, b = at[math.floor(pos)], at[math.ceil(pos)]
@@ -111,16 +121,18 @@ def density_histogram(df: DataFrame, value: str, max_bins: int = 50) -> DataFram
 
     w = 2 * IQR * N^(-1/3); bins = min(max_bins, ceil((hi - lo) / w)) if w > 0,
     else min(max_bins, floor(sqrt(N))), at least 1. density = n / (N * width).
+    The values are materialized once, since the IQR and the bins each read them.
     """
-    values = _clean(df, value)
+    from reviewlens.session import materialize
+    values = materialize(_clean(df, value), expensive=True)
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = stats["n"]
     if n == 0:
         return _bins_table(df, 1).limit(0).select(
             "bin", *[F.lit(None).cast("double").alias(c) for c in ("lower", "upper", "density")])
-    q = exact_quantile(values, "v", [0.25, 0.75])
-    iqr = q[0.75] - q[0.25]
     lo, hi = stats["lo"], stats["hi"]
+    q = exact_quantile(values, "v", [0.25, 0.75], summary=(n, lo, hi))
+    iqr = q[0.75] - q[0.25]
     w = 2.0 * iqr * n ** (-1.0 / 3.0)
     if w > 0:
         bins = min(max_bins, math.ceil((hi - lo) / w))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.session import work_dir
+from reviewlens.session import materialize, work_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -20,7 +20,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     and broadcast.
     """
     work_dir(df.sparkSession)
-    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    laid_out = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order), expensive=True)
     tagged = (laid_out
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))

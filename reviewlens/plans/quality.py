@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import quality as ops
-from reviewlens.session import run_path
+from reviewlens.session import materialize, run_path
 from reviewlens.sources import read_table
 from reviewlens.streaming.feed import valid_records
 
@@ -41,7 +41,7 @@ def validate_reviews(spark: SparkSession, review: DataFrame, business: DataFrame
     """Split reviews into ``out_dir/clean`` (rows passing every check) and
     ``out_dir/quarantine`` (failing rows with their reasons); return the
     per (review_id, reason) report computed from the written quarantine."""
-    checked = ops.review_checks(review, business, users).checkpoint(eager=True)
+    checked = materialize(ops.review_checks(review, business, users), expensive=True)
     (checked.filter(F.size("reasons") == 0).drop("reasons")
      .write.mode("overwrite").parquet(f"{out_dir}/clean"))
     checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -65,7 +65,7 @@ def upsert_into(spark: SparkSession, table_path: str, feed_records: DataFrame) -
     it again with the same feed gives the same table.
     """
     stored = spark.read.parquet(table_path)
-    merged = ops.review_upsert(stored, feed_records).checkpoint(eager=True)
+    merged = materialize(ops.review_upsert(stored, feed_records), expensive=True)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 

@@ -49,3 +49,21 @@ def work_dir(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the working folder for one run of job ``name``."""
     return f"{work_dir(spark)}/reviewlens/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, expensive: bool = False):
+    """Checkpoint ``df`` reliably to the shared checkpoint folder.
+
+    An eager checkpoint evaluates its input twice (once to count, once to
+    write the files). For an ``expensive`` input (a scan and aggregation of a
+    large table) the input is cached first, so the second pass is a cache
+    read; the cache is released once the files exist. The result reads only
+    from the checkpoint files, so its lineage is cut either way.
+    """
+    work_dir(df.sparkSession)
+    if not expensive:
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

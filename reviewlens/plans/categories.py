@@ -145,3 +145,25 @@ WITH c AS (SELECT state, category, count(*) AS n_businesses FROM ({_STATE_TRIPLE
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY n_businesses DESC, category) AS INTEGER) AS rank FROM c)
 SELECT state, rank, category, n_businesses FROM r WHERE rank <= 3
 """
+
+
+def top_categories_sql(spark: SparkSession, data_dir: str, view: str = "business", k: int = 20) -> DataFrame:
+    """The flagship ranking written as Spark SQL over a temporary view.
+
+    Registers the listings as ``view`` in the session and ranks raw tokens;
+    Catalyst plans it exactly like the DataFrame form (a top-k, no full sort).
+    """
+    _business(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(f"""
+        WITH tokens AS (SELECT explode(split(categories, ',')) AS category FROM {view}),
+        counts AS (SELECT category, count(*) AS n FROM tokens GROUP BY category),
+        top AS (SELECT category, n FROM counts ORDER BY n DESC, category LIMIT {int(k)})
+        SELECT CAST(row_number() OVER (ORDER BY n DESC, category) AS INT) AS position, category, n
+        FROM top""")
+
+
+def top_categories_json(spark: SparkSession, json_path: str, k: int = 20) -> DataFrame:
+    """The flagship ranking over listings stored as JSON Lines, read with the
+    explicit business schema (no inference pass)."""
+    from reviewlens.sources import BUSINESS_SCHEMA, read_json
+    return ops.top_categories(read_json(spark, json_path, BUSINESS_SCHEMA), k)

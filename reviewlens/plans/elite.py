@@ -180,3 +180,9 @@ SELECT h.year, count(DISTINCT h.user_id) AS n_elite_users, count(r.user_id) AS n
 FROM h LEFT JOIN r ON h.user_id = r.user_id AND h.year = r.year
 GROUP BY h.year
 """
+
+
+def elite_profile_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of held-out users from a model of elite status on profile counters."""
+    from reviewlens.operators.model import elite_profile_model as fit_and_score
+    return fit_and_score(_users(spark, data_dir), 0.2, 42)

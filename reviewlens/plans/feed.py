@@ -64,3 +64,65 @@ def streaming_category_review_counts(spark: SparkSession, data_dir: str) -> Data
     out = _run_aggregate(spark, "streaming_category_review_counts", lambda: aggregates.category_count_changes(
         aggregates.version_changes(_feed(spark, data_dir)), business))
     return aggregates.final_category_counts(spark, out)
+
+
+# Line classification, as in the feed jobs: one JSON object, a non-empty string
+# review_id, and stars absent, null or a number from 1 to 5.
+_CLASSIFIED = """
+SELECT line_no, arrived_at, value,
+  CASE WHEN NOT coalesce(json_valid(value), false) THEN 'unparsable'
+       WHEN json_type(value) <> 'OBJECT' THEN 'unparsable'
+       WHEN coalesce(json_type(value, '$.review_id'), '') <> 'VARCHAR' THEN 'missing_review_id'
+       WHEN json_extract_string(value, '$.review_id') = '' THEN 'missing_review_id'
+       WHEN coalesce(json_type(value, '$.stars'), 'NULL') = 'NULL' THEN NULL
+       WHEN json_type(value, '$.stars') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'bad_stars'
+       WHEN CAST(json_extract(value, '$.stars') AS DOUBLE) NOT BETWEEN 1 AND 5 THEN 'bad_stars'
+  END AS reason
+FROM review_feed
+"""
+
+_RECORD_FIELDS = """
+  json_extract_string(value, '$.review_id') AS review_id,
+  json_extract_string(value, '$.user_id') AS user_id,
+  json_extract_string(value, '$.business_id') AS business_id,
+  TRY_CAST(json_extract_string(value, '$.stars') AS DOUBLE) AS stars,
+  TRY_CAST(json_extract_string(value, '$.useful') AS BIGINT) AS useful,
+  TRY_CAST(json_extract_string(value, '$.funny') AS BIGINT) AS funny,
+  TRY_CAST(json_extract_string(value, '$.cool') AS BIGINT) AS cool,
+  json_extract_string(value, '$.text') AS text,
+  json_extract_string(value, '$.date') AS date"""
+
+_VALID = f"SELECT line_no, CAST(arrived_at AS TIMESTAMP) AS arrived_at, value, {_RECORD_FIELDS} FROM ({_CLASSIFIED}) WHERE reason IS NULL"
+
+# Current record per review_id: latest arrival, then largest line_no.
+_CURRENT = f"""SELECT * FROM ({_VALID})
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrived_at DESC, line_no DESC) = 1"""
+
+REVIEW_FEED_INGEST_SQL = f"""
+SELECT line_no, arrived_at, review_id, user_id, business_id, stars, useful, funny, cool, text, date
+FROM ({_VALID}) QUALIFY row_number() OVER (PARTITION BY value ORDER BY line_no) = 1
+"""
+
+REVIEW_FEED_REJECTS_SQL = f"""
+SELECT line_no, CAST(arrived_at AS TIMESTAMP) AS arrived_at, value, reason FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL
+"""
+
+STREAMING_BUSINESS_RATINGS_SQL = f"""
+SELECT business_id, count(*) AS n_reviews, count(stars) AS n_rated, avg(stars) AS mean_stars
+FROM ({_CURRENT}) GROUP BY business_id
+"""
+
+STREAMING_DAILY_REVIEW_COUNTS_SQL = f"""
+SELECT substr(date, 1, 10) AS day, count(*) AS n_reviews,
+       count(*) FILTER (WHERE epoch(arrived_at) - epoch(
+           CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+                THEN TRY_CAST(date AS TIMESTAMP) END) > 86400) AS n_late
+FROM ({_CURRENT}) WHERE date IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_CATEGORY_REVIEW_COUNTS_SQL = f"""
+WITH cats AS (SELECT DISTINCT business_id, category FROM (
+  SELECT business_id, trim(unnest(string_split(categories, ','))) AS category FROM business) WHERE category <> '')
+SELECT c.category, count(*) AS n_reviews FROM ({_CURRENT}) r JOIN cats c ON r.business_id = c.business_id
+GROUP BY c.category
+"""

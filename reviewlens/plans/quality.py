@@ -130,3 +130,27 @@ c AS (
   UNION ALL SELECT review_id, 'repeated_row' FROM r WHERE copy > 1)
 SELECT review_id, reason, count(*) AS n_rows FROM c GROUP BY review_id, reason
 """
+
+_REVIEW_TIME_KEY = """CASE WHEN date IS NOT NULL
+  AND regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}( \\d{2}:\\d{2}:\\d{2})?')
+  AND try_strptime(CASE WHEN length(date) = 10 THEN date || ' 00:00:00' ELSE date END, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  THEN CASE WHEN length(date) = 10 THEN date || ' 00:00:00' ELSE date END ELSE '' END"""
+
+_LATEST = f"""SELECT {_REVIEW_COLS} FROM review
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY {_REVIEW_TIME_KEY} DESC, text DESC NULLS LAST, stars DESC NULLS LAST) = 1"""
+
+REVIEW_LATEST_VERSION_SQL = _LATEST
+
+def _upsert_sql() -> str:
+    from reviewlens.plans.feed import _CURRENT
+    cols = ", ".join(f"CASE WHEN f.review_id IS NOT NULL THEN f.{c} ELSE s.{c} END AS {c}"
+                     for c in ["user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"])
+    return f"""
+WITH s AS ({_LATEST}), f AS ({_CURRENT})
+SELECT coalesce(f.review_id, s.review_id) AS review_id, {cols},
+       CASE WHEN f.review_id IS NOT NULL THEN 'feed' ELSE 'review' END AS source
+FROM s FULL OUTER JOIN f ON s.review_id = f.review_id
+"""
+
+
+REVIEW_UPSERT_SQL = _upsert_sql()

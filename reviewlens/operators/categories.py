@@ -43,16 +43,17 @@ def category_counts_clean(business: DataFrame) -> DataFrame:
 
 
 def top_k(counts: DataFrame, k: int, value: str = "n", label: str = "category",
-          position: str = "position") -> DataFrame:
+          position: str = "position", extra: list[str] | None = None) -> DataFrame:
     """The k rows with the largest ``value``, ties broken by ``label`` ascending.
 
     ``orderBy().limit()`` plans as a single top-k (TakeOrderedAndProject), so no
     full sort happens; positions are numbered over the k survivors only.
+    ``extra`` columns ride along with each row.
     """
     order = [F.col(value).desc(), F.col(label).asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(position),
-                      label, value)
+                      label, *(extra or []), value)
 
 
 def top_categories(business: DataFrame, k: int = 20) -> DataFrame:

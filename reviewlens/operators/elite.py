@@ -129,10 +129,7 @@ def users_by_tenure(users: DataFrame) -> DataFrame:
 
 def top_elite_users(users: DataFrame, k: int = 5) -> DataFrame:
     from reviewlens.operators.categories import top_k
-    top = top_k(ranked_by_tenure(users).select("user_id", "elite_years"), k,
-                value="elite_years", label="user_id")
-    names = ranked_by_tenure(users).select("user_id", "name")
-    return top.join(names, "user_id").select("position", "user_id", "name", "elite_years")
+    return top_k(ranked_by_tenure(users), k, value="elite_years", label="user_id", extra=["name"])
 
 
 # Short names of the compliment counters in the profile join.

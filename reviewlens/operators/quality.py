@@ -77,14 +77,16 @@ def latest_version(review: DataFrame) -> DataFrame:
 def review_checks(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Every stored review row with the list of checks it fails.
 
-    Duplicate rows are detected by grouping on all columns: within each group
-    of identical rows, all but the first (by a per-group sequence) fail.
+    Duplicate rows are detected by grouping on all columns (combined map-side,
+    so even a row copied a million times is one partial row per task): within
+    each group of identical rows, all but the first copy fail.
     """
     biz = business.select("business_id").distinct().withColumn("_has_business", F.lit(True))
     usr = users.select("user_id").distinct().withColumn("_has_user", F.lit(True))
     counted = review.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = counted.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    joined = rows.join(biz, "business_id", "left").join(usr, "user_id", "left")
+    # Joins see each distinct row once; copies are expanded afterwards, inside each task.
+    checked = counted.join(biz, "business_id", "left").join(usr, "user_id", "left")
+    joined = checked.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     stars = F.col("stars")
     reasons = F.filter(F.array(
         F.when(stars.isNull(), F.lit("missing_stars")),

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import distributions as ops
 from reviewlens.operators.ratings import mean_rating_by_business
+from reviewlens.session import materialize
 from reviewlens.sources import read_table
 
 
 def _means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mean_rating_by_business(read_table(spark, data_dir, "review"))
+    """Per-business means, materialized once: each distribution job reads them
+    in two passes (extremes, then bins or grid)."""
+    return materialize(mean_rating_by_business(read_table(spark, data_dir, "review"))
+                       .select("business_id", "review_rating"), expensive=True)
 
 
 def review_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,11 @@ def raw_token_count(c, sep: str = ",") -> Column:
 def clean_token_count(c, sep: str = ",") -> Column:
     """Number of clean tokens; 0 when the list is NULL or blank."""
     return F.coalesce(F.size(clean_tokens(c, sep)).cast("long"), F.lit(0).cast("long"))
+
+
+def explode_keep_all(df, column: str, out: str, sep: str = ","):
+    """Every column of ``df`` once per raw token of ``column`` (named ``out``).
+
+    The list column itself appears once; NULL lists give no row.
+    """
+    return df.select("*", F.explode(raw_tokens(column, sep)).alias(out))

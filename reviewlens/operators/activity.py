@@ -46,3 +46,18 @@ def elite_year_cohorts(users: DataFrame, review: DataFrame) -> DataFrame:
                    F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("n_reviews"),
                    F.try_divide(F.sum("stars_sum"), F.sum("rated")).alias("mean_stars")))
     return matched
+
+
+def review_text_length_by_rating(review: DataFrame) -> DataFrame:
+    """Per star value: reviews with text, and the mean, minimum and maximum
+    length of the whole text in characters and in words (runs of
+    non-white-space). Rows with NULL stars or NULL text are left out."""
+    rows = (review.filter(F.col("stars").isNotNull() & F.col("text").isNotNull())
+            .select("stars", F.length("text").alias("chars"),
+                    F.regexp_count("text", F.lit(r"\S+")).alias("words")))
+    return rows.groupBy("stars").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("chars").alias("mean_chars"), F.min("chars").cast("long").alias("min_chars"),
+        F.max("chars").cast("long").alias("max_chars"),
+        F.avg("words").alias("mean_words"), F.min("words").cast("long").alias("min_words"),
+        F.max("words").cast("long").alias("max_words"))

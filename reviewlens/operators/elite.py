@@ -32,7 +32,8 @@ def elite_year_association_clean(users: DataFrame) -> DataFrame:
 
 def users_elite_exploded(users: DataFrame, out: str = "elite_year") -> DataFrame:
     """Every users column once per raw elite token, plus the token."""
-    return users.select("*", F.explode(raw_tokens("elite")).alias(out))
+    from reviewlens.functions.lists import explode_keep_all
+    return explode_keep_all(users, "elite", out)
 
 
 def threshold_flag(value, threshold: int):

@@ -68,3 +68,21 @@ def business_preview(business: DataFrame, n: int = 5) -> DataFrame:
 def review_extract(review: DataFrame) -> DataFrame:
     """The six-column review table, every stored row unchanged."""
     return review.select("user_id", "stars", "business_id", "review_id", "text", "date")
+
+
+def table_columns(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """(table_name, position, column) for the top-level columns, in order."""
+    rows = [(name, i + 1, c) for i, c in enumerate(df.columns)]
+    return spark.createDataFrame(rows, "table_name string, position int, column string")
+
+
+def to_pandas_capped(df: DataFrame, max_rows: int):
+    """Hand a small result to pandas, refusing anything above ``max_rows``.
+
+    Only ``max_rows + 1`` rows are ever fetched, so an unexpectedly large
+    result fails fast instead of filling the Spark driver's memory.
+    """
+    pdf = df.limit(max_rows + 1).toPandas()
+    if len(pdf) > max_rows:
+        raise ValueError(f"result has more than {max_rows} rows; aggregate it in Spark first")
+    return pdf

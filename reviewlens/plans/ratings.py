@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import activity
-from reviewlens.operators import categories
 from reviewlens.operators import ratings as ops
 from reviewlens.sources import read_table
 
@@ -66,6 +65,11 @@ def reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.reviews_by_year(_review(spark, data_dir))
 
 
+def review_text_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long reviews are, in characters and words, at each star value."""
+    return activity.review_text_length_by_rating(_review(spark, data_dir))
+
+
 def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str,
                                            rsd: float = 0.0125) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per reviewed business.
@@ -166,3 +170,11 @@ SELECT substr(date, 1, 4) AS year, count(*) AS n_reviews, count(DISTINCT busines
        count(stars) AS n_rated, avg(stars) AS mean_stars
 FROM review WHERE date IS NOT NULL GROUP BY 1
 """
+
+REVIEW_TEXT_LENGTH_BY_RATING_SQL = """
+WITH r AS (SELECT stars, length(text) AS chars, len(regexp_extract_all(text, '\\S+')) AS words
+           FROM review WHERE stars IS NOT NULL AND text IS NOT NULL)
+SELECT stars, count(*) AS n_reviews, avg(chars) AS mean_chars, min(chars) AS min_chars, max(chars) AS max_chars,
+       avg(words) AS mean_words, min(words) AS min_words, max(words) AS max_words
+FROM r GROUP BY stars
+"""

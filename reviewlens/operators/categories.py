@@ -52,8 +52,9 @@ def top_k(counts: DataFrame, k: int, value: str = "n", label: str = "category",
     """
     order = [F.col(value).desc(), F.col(label).asc()]
     top = counts.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(position),
-                      label, *(extra or []), value)
+    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(position),
+                        label, *(extra or []), value)
+    return ranked.orderBy(position)
 
 
 def top_categories(business: DataFrame, k: int = 20) -> DataFrame:

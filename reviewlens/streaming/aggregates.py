@@ -45,8 +45,20 @@ VERSION_COLUMNS = [f.name for f in VERSION_FIELDS]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _track_current(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.sort_values(["arrived_us", "line_no"]).iloc[-1]
+    """Replace the review's current version if a newer line arrived.
+
+    Chunks are scanned one at a time keeping only the newest line, so a review
+    edited any number of times needs one chunk of memory.
+    """
+    newest = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        top = chunk.sort_values(["arrived_us", "line_no"]).iloc[-1]
+        if newest is None or (top["arrived_us"], top["line_no"]) > (newest["arrived_us"], newest["line_no"]):
+            newest = top
+    if newest is None:
+        return
     old = state.get if state.exists else None
     if old is not None and (old[3], old[4]) >= (newest["arrived_us"], newest["line_no"]):
         return

@@ -55,11 +55,21 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.p
 
 
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists:
+    """Emit the copy with the smallest line_no unless the text was seen before.
+
+    Chunks of the group are scanned one at a time, keeping only the current
+    first copy, so a line re-sent any number of times needs one chunk of memory.
+    """
+    seen = state.exists
+    first = None
+    for chunk in batches:
+        if seen or chunk.empty:
+            continue
+        candidate = chunk.loc[[chunk["line_no"].idxmin()]]
+        if first is None or candidate["line_no"].iloc[0] < first["line_no"].iloc[0]:
+            first = candidate
+    if seen or first is None:
         return
-    pdf = pd.concat(frames, ignore_index=True)
-    first = pdf.loc[[pdf["line_no"].idxmin()]]
     state.update((int(first["line_no"].iloc[0]),))
     yield first[RECORD_OUTPUT]
 

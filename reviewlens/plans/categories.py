@@ -29,34 +29,42 @@ def category_bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per business row and raw category token, a multiset."""
     return ops.category_association(_business(spark, data_dir))
 
 
 def category_association_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (business_id, category) pairs of trimmed, non-blank tokens."""
     return ops.category_association_clean(_business(spark, data_dir))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each raw category token over all business rows."""
     return ops.category_counts(_business(spark, data_dir))
 
 
 def category_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct businesses per trimmed, non-blank category."""
     return ops.category_counts_clean(_business(spark, data_dir))
 
 
 def distinct_category_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct raw category tokens."""
     return ops.distinct_category_count(_business(spark, data_dir))
 
 
 def distinct_category_count_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct trimmed, non-blank categories."""
     return ops.distinct_category_count_clean(_business(spark, data_dir))
 
 
 def approx_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct raw category tokens (HyperLogLog++, about 1% error)."""
     return ops.approx_distinct_category_count(_business(spark, data_dir))
 
 
 def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 clean categories with the most businesses, by estimated distinct counts."""
     return ops.approx_top_categories(_business(spark, data_dir), 20)
 
 
@@ -66,14 +74,17 @@ def category_lookup(spark: SparkSession, data_dir: str, category: str = "Active
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses carrying each unordered pair of distinct clean categories."""
     return ops.category_cooccurrence(_business(spark, data_dir))
 
 
 def category_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct businesses per (state, category), per state and overall."""
     return ops.category_state_rollup(_business(spark, data_dir))
 
 
 def top_categories_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three categories with the most businesses in each stored state."""
     return ops.top_categories_by_state(_business(spark, data_dir), 3)
 
 

@@ -18,14 +18,17 @@ def _means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-width bins of per-business mean review ratings."""
     return ops.histogram(_means(spark, data_dir), "review_rating", 10)
 
 
 def review_rating_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-area histogram of per-business mean ratings, automatic bin count."""
     return ops.density_histogram(_means(spark, data_dir), "review_rating")
 
 
 def review_rating_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of per-business mean ratings on a 100-point grid."""
     return ops.kernel_density(_means(spark, data_dir), "review_rating", 100)
 
 

@@ -20,57 +20,70 @@ def elite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elite_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elite and non-elite cohorts with tidy year lists, every user kept."""
     return ops.elite_summary_clean(_users(spark, data_dir))
 
 
 def elite_pie_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elite and non-elite shares of users, labelled, with one-decimal captions."""
     return ops.elite_pie_series(_users(spark, data_dir))
 
 
 def elite_year_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user and raw elite-year token."""
     return ops.elite_year_association(_users(spark, data_dir))
 
 
 def elite_year_association_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, year) pairs of trimmed, non-blank elite years."""
     return ops.elite_year_association_clean(_users(spark, data_dir))
 
 
 def users_elite_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every users column once per raw elite-year token."""
     return ops.users_elite_exploded(_users(spark, data_dir))
 
 
 def elite_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elite years (tokens as stored) and elite flag per user with a list."""
     return ops.elite_tenure(_users(spark, data_dir))
 
 
 def elite_tenure_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct elite years and flag for every user."""
     return ops.elite_tenure_clean(_users(spark, data_dir))
 
 
 def users_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user with an elite list, numbered by elite years, longest first."""
     return ops.users_by_tenure(_users(spark, data_dir))
 
 
 def top_elite_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users with the most elite years."""
     return ops.top_elite_users(_users(spark, data_dir), 5)
 
 
 def user_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user: elite tenure beside profile counters, with short compliment names."""
     return ops.user_profile_join(_users(spark, data_dir))
 
 
 def elite_rating_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per elite flag: review stars against the business's listed rating."""
     return ratings.elite_rating_deviation(read_table(spark, data_dir, "review"),
                                           _users(spark, data_dir),
                                           read_table(spark, data_dir, "business"))
 
 
 def rating_distribution_by_elite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each star value within the elite and non-elite cohorts."""
     return ratings.rating_distribution_by_elite(read_table(spark, data_dir, "review"),
                                                 _users(spark, data_dir))
 
 
 def elite_year_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per elite year: its holders and their reviews dated in that year."""
     return activity.elite_year_cohorts(_users(spark, data_dir), read_table(spark, data_dir, "review"))
 
 

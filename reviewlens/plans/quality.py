@@ -12,27 +12,32 @@ from reviewlens.streaming.feed import valid_records
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews pointing at a business or user missing from the listings."""
     return ops.orphan_reviews(read_table(spark, data_dir, "review"),
                               read_table(spark, data_dir, "business"),
                               read_table(spark, data_dir, "users"))
 
 
 def businesses_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed businesses that no review refers to, with their listing count."""
     return ops.businesses_without_reviews(read_table(spark, data_dir, "business"),
                                           read_table(spark, data_dir, "review"))
 
 
 def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed review count against distinct reviews present, per business."""
     return ops.review_count_reconciliation(read_table(spark, data_dir, "business"),
                                            read_table(spark, data_dir, "review"))
 
 
 def user_activity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed review count and average against the reviews present, per user."""
     return ops.user_activity_reconciliation(read_table(spark, data_dir, "users"),
                                             read_table(spark, data_dir, "review"))
 
 
 def review_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored version of every review_id."""
     return ops.latest_version(read_table(spark, data_dir, "review"))
 
 

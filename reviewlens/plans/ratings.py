@@ -18,50 +18,62 @@ def _business(spark, data_dir):
 
 
 def mean_rating_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review stars and rated-review count per business_id in review."""
     return ops.mean_rating_by_business(_review(spark, data_dir))
 
 
 def mean_rating_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review stars and rated-review count per author."""
     return ops.mean_rating_by_user(_review(spark, data_dir))
 
 
 def listed_rating_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed rating per business_id, repeated listings averaged."""
     return ops.listed_rating_by_business(_business(spark, data_dir))
 
 
 def rating_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-business review mean beside listed rating, ids from either side kept."""
     return ops.rating_full_join(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of per-business review and listed ratings."""
     return ops.describe_ratings(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def signed_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction of the gap between per-business review means and listed ratings."""
     return ops.signed_rating_gap(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def rating_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews at each star value, extremes marked."""
     return ops.rating_polarization(_review(spark, data_dir))
 
 
 def listed_rating_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored state: listings and listed-rating statistics."""
     return ops.listed_rating_by_state(_business(spark, data_dir))
 
 
 def user_rating_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: mean of stars minus the business's listed rating."""
     return ops.user_rating_deviation(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean category: businesses, reviewed ones, and mean review and listed ratings."""
     return ops.category_rating_summary(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, businesses, authors and mean stars per review month."""
     return activity.monthly_review_volume(_review(spark, data_dir))
 
 
 def reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, businesses, rated reviews and mean stars per review year."""
     return activity.reviews_by_year(_review(spark, data_dir))
 
 

@@ -11,6 +11,7 @@ TABLES = ["business", "users", "review", "review_feed"]
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column and row counts of each input table."""
     return ops.table_shapes(read_tables(spark, data_dir, TABLES))
 
 
@@ -21,10 +22,12 @@ def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable five-row preview of business display fields."""
     return ops.business_preview(read_table(spark, data_dir, "business"), 5)
 
 
 def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-column review table, every stored row unchanged."""
     return ops.review_extract(read_table(spark, data_dir, "review"))
 
 

@@ -39,13 +39,16 @@ def clean_tokens(c, sep: str = ",") -> Column:
 
 
 def raw_token_count(c, sep: str = ",") -> Column:
-    """Number of raw tokens; NULL when the list is NULL."""
+    """Number of raw tokens; NULL when the list is NULL (in either ANSI mode)."""
     return F.when(_col(c).isNotNull(), F.size(raw_tokens(c, sep)).cast("long"))
 
 
 def clean_token_count(c, sep: str = ",") -> Column:
-    """Number of clean tokens; 0 when the list is NULL or blank."""
-    return F.coalesce(F.size(clean_tokens(c, sep)).cast("long"), F.lit(0).cast("long"))
+    """Number of clean tokens; 0 when the list is NULL or blank.
+
+    The NULL case is explicit because ``size(NULL)`` is -1 when ANSI mode is off.
+    """
+    return F.when(_col(c).isNotNull(), F.size(clean_tokens(c, sep)).cast("long")).otherwise(F.lit(0).cast("long"))
 
 
 def explode_keep_all(df, column: str, out: str, sep: str = ","):

@@ -131,3 +131,16 @@ def test_latest_version_orders_date_only_as_midnight_and_bad_dates_first(spark):
                      for f in REVIEW_SCHEMA.fields])
     got = {r.review_id: r.stars for r in latest_version(df).collect()}
     assert got == {"r1": 2.0, "r2": 4.0, "r3": 1.0}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_tenure_does_not_depend_on_ansi_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        clean = {r.user_id: r.elite_years for r in elite.elite_tenure_clean(user_rows(spark)).collect()}
+        raw = {r.user_id: r.elite_years for r in elite.elite_tenure(user_rows(spark)).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert clean == {"u1": 3, "u2": 1, "u3": 0, "u4": 0, "u5": 2}
+    assert raw == {"u1": 3, "u2": 1, "u3": 1, "u5": 2}

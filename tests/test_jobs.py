@@ -57,3 +57,11 @@ def test_skew_test_is_repeatable(spark, sf0001):
     a = testing.rating_skew_test(spark, sf0001, iterations=100).first()
     b = testing.rating_skew_test(spark, sf0001, iterations=100).first()
     assert a == b
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from reviewlens.__main__ import jobs, main
+    assert {"top_categories", "rating_skew_test", "review_feed_ingest"} <= set(jobs())
+    out = f"{tempfile.mkdtemp(prefix='cli-test-')}/top"
+    assert main(["top_categories", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 20

@@ -109,3 +109,14 @@ def test_daily_counts_follow_current_versions(spark, odd):
     expected = cur.groupBy(F.substring("date", 1, 10).alias("day")).agg(
         F.count("*").alias("n_reviews"), F.count_if(late).alias("n_late"))
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_category_counts_follow_current_versions(spark, odd):
+    from reviewlens.operators.categories import category_association_clean
+    business = read_table(spark, odd, "business")
+    got = _run_changes(spark, lambda ch: aggregates.category_count_changes(ch, business),
+                       aggregates.final_category_counts, odd)
+    cur = current_records(valid_records(read_table(spark, odd, "review_feed")))
+    expected = (cur.join(category_association_clean(business), "business_id")
+                .groupBy("category").agg(F.count("*").alias("n_reviews")))
+    assert rows_of(got.collect()) == rows_of(expected.collect())

@@ -8,11 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for this workload on any cluster size: adaptive execution
 # re-plans joins and shuffle sizes from runtime statistics and splits hot keys.
+# Streaming state (re-sent line hashes, current review versions) grows with
+# the feed, so it lives in RocksDB on local disk rather than on the JVM heap,
+# with changelog checkpoints so each micro-batch uploads only what changed.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -61,3 +61,22 @@ def review_text_length_by_rating(review: DataFrame) -> DataFrame:
         F.max("chars").cast("long").alias("max_chars"),
         F.avg("words").alias("mean_words"), F.min("words").cast("long").alias("min_words"),
         F.max("words").cast("long").alias("max_words"))
+
+
+def elite_review_share_by_year(users: DataFrame, review: DataFrame) -> DataFrame:
+    """Per review year: reviews, those written by users elite in that year
+    (clean elite years), and their share in percent.
+
+    Reviews are reduced to per (user, year) counts before meeting the elite
+    years, so a prolific author adds one row per year to the join.
+    """
+    holders = users.select("user_id", F.explode(clean_tokens("elite")).alias("year"))
+    per_user_year = (review.filter(F.col("date").isNotNull())
+                     .groupBy("user_id", review_year("date").alias("year"))
+                     .agg(F.count(F.lit(1)).alias("rows")))
+    flagged = per_user_year.join(holders.withColumn("_elite", F.lit(True)), ["user_id", "year"], "left")
+    per_year = flagged.groupBy("year").agg(
+        F.sum("rows").alias("n_reviews"),
+        F.coalesce(F.sum(F.when(F.col("_elite"), F.col("rows"))), F.lit(0)).alias("n_elite_reviews"))
+    return per_year.select("year", F.col("n_reviews").cast("long"), F.col("n_elite_reviews").cast("long"),
+                           (F.col("n_elite_reviews") * 100.0 / F.col("n_reviews")).alias("percent"))

@@ -178,3 +178,20 @@ def category_rating_summary(review: DataFrame, business: DataFrame) -> DataFrame
         F.avg("review_rating").alias("mean_review_rating"),
         F.avg("listed_rating").alias("mean_listed_rating"),
         F.avg(F.when(both, F.col("review_rating") - F.col("listed_rating"))).alias("mean_gap"))
+
+
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def listed_rating_by_open_days(business: DataFrame) -> DataFrame:
+    """Per number of weekdays with listed opening hours (0 to 7, NULL hours
+    counting 0): listings, rated listings and listed-star statistics."""
+    open_days = sum((F.col(f"hours.{d}").isNotNull() & (F.trim(F.col(f"hours.{d}")) != "")).cast("int")
+                    for d in WEEKDAYS)
+    days = F.coalesce(open_days, F.lit(0)).alias("open_days")
+    return business.groupBy(days).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("stars").alias("n_rated"),
+        F.avg("stars").alias("mean_stars"),
+        F.min("stars").alias("min_stars"),
+        F.max("stars").alias("max_stars"))

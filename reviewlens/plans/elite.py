@@ -199,3 +199,19 @@ def elite_profile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of held-out users from a model of elite status on profile counters."""
     from reviewlens.operators.model import elite_profile_model as fit_and_score
     return fit_and_score(_users(spark, data_dir), 0.2, 42)
+
+
+def elite_review_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each review year's reviews written by users elite in that year."""
+    return activity.elite_review_share_by_year(_users(spark, data_dir), read_table(spark, data_dir, "review"))
+
+
+ELITE_REVIEW_SHARE_BY_YEAR_SQL = """
+WITH h AS (SELECT DISTINCT user_id, year FROM (
+             SELECT user_id, trim(unnest(string_split(elite, ','))) AS year FROM users) WHERE year <> ''),
+r AS (SELECT user_id, substr(date, 1, 4) AS year FROM review WHERE date IS NOT NULL)
+SELECT r.year, count(*) AS n_reviews, count(h.user_id) AS n_elite_reviews,
+       100.0 * count(h.user_id) / count(*) AS percent
+FROM r LEFT JOIN h ON r.user_id = h.user_id AND r.year = h.year
+GROUP BY r.year
+"""

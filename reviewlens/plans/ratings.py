@@ -82,6 +82,11 @@ def review_text_length_by_rating(spark: SparkSession, data_dir: str) -> DataFram
     return activity.review_text_length_by_rating(_review(spark, data_dir))
 
 
+def listed_rating_by_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed ratings by the number of weekdays a listing gives opening hours for."""
+    return ops.listed_rating_by_open_days(_business(spark, data_dir))
+
+
 def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str,
                                            rsd: float = 0.0125) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per reviewed business.
@@ -190,3 +195,18 @@ SELECT stars, count(*) AS n_reviews, avg(chars) AS mean_chars, min(chars) AS min
        avg(words) AS mean_words, min(words) AS min_words, max(words) AS max_words
 FROM r GROUP BY stars
 """
+
+LISTED_RATING_BY_OPEN_DAYS_SQL = """
+WITH d AS (SELECT stars,
+  coalesce(CAST(hours.Monday IS NOT NULL AND trim(hours.Monday) <> '' AS INTEGER)
+   + CAST(hours.Tuesday IS NOT NULL AND trim(hours.Tuesday) <> '' AS INTEGER)
+   + CAST(hours.Wednesday IS NOT NULL AND trim(hours.Wednesday) <> '' AS INTEGER)
+   + CAST(hours.Thursday IS NOT NULL AND trim(hours.Thursday) <> '' AS INTEGER)
+   + CAST(hours.Friday IS NOT NULL AND trim(hours.Friday) <> '' AS INTEGER)
+   + CAST(hours.Saturday IS NOT NULL AND trim(hours.Saturday) <> '' AS INTEGER)
+   + CAST(hours.Sunday IS NOT NULL AND trim(hours.Sunday) <> '' AS INTEGER), 0) AS open_days
+  FROM business)
+SELECT open_days, count(*) AS n_rows, count(stars) AS n_rated, avg(stars) AS mean_stars,
+       min(stars) AS min_stars, max(stars) AS max_stars
+FROM d GROUP BY open_days
+"""

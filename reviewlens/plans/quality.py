@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import quality as ops
-from reviewlens.session import materialize, run_path
+from reviewlens.session import materialize, path_exists, run_path
 from reviewlens.sources import read_table
 from reviewlens.streaming.feed import valid_records
 
@@ -45,11 +45,13 @@ def validate_reviews(spark: SparkSession, review: DataFrame, business: DataFrame
                      users: DataFrame, out_dir: str) -> DataFrame:
     """Split reviews into ``out_dir/clean`` (rows passing every check) and
     ``out_dir/quarantine`` (failing rows with their reasons); return the
-    per (review_id, reason) report computed from the written quarantine."""
+    per (review_id, reason) report computed from the written quarantine.
+
+    Both tables are new: writing fails rather than replace existing data.
+    """
     checked = materialize(ops.review_checks(review, business, users), expensive=True)
-    (checked.filter(F.size("reasons") == 0).drop("reasons")
-     .write.mode("overwrite").parquet(f"{out_dir}/clean"))
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out_dir}/clean")
+    checked.filter(F.size("reasons") > 0).write.parquet(f"{out_dir}/quarantine")
     return ops.validation_report(spark.read.parquet(f"{out_dir}/quarantine"))
 
 
@@ -61,25 +63,46 @@ def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                             run_path(spark, "review_validation"))
 
 
+VERSION_COLUMN = "version"
+
+
+def current_version(spark: SparkSession, table_path: str) -> int | None:
+    """Newest version number of a versioned review table, None if it has none."""
+    if not path_exists(spark, table_path):
+        return None
+    versions = spark.read.parquet(table_path).select(VERSION_COLUMN).distinct().collect()
+    return max((r[VERSION_COLUMN] for r in versions), default=None)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of a versioned review table."""
+    version = current_version(spark, table_path)
+    return spark.read.parquet(f"{table_path}/{VERSION_COLUMN}={version}")
+
+
+def write_version(df: DataFrame, table_path: str, version: int) -> None:
+    df.write.parquet(f"{table_path}/{VERSION_COLUMN}={version}")
+
+
 def upsert_into(spark: SparkSession, table_path: str, feed_records: DataFrame) -> DataFrame:
-    """Merge feed records into the review table stored at ``table_path`` and
-    write the result in its place.
+    """Merge feed records into the review table at ``table_path``; the merged
+    rows become the table's next version, in place of the stored one.
 
-    The merged rows are checkpointed first, which cuts their lineage from the
-    table's files, so the overwrite never reads the files it replaces. Running
-    it again with the same feed gives the same table.
+    A table is a folder of versions (``version=N``), and readers take the
+    newest, so a merge never rewrites or deletes what it read. Merging the same
+    feed again gives the same rows.
     """
-    stored = spark.read.parquet(table_path)
-    merged = materialize(ops.review_upsert(stored, feed_records), expensive=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    version = current_version(spark, table_path)
+    stored = read_current(spark, table_path)
+    write_version(ops.review_upsert(stored, feed_records), table_path, version + 1)
+    return read_current(spark, table_path)
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a review table from the stored reviews, then merge the cleaned
     feed into it by review_id (newer feed versions replace stored ones)."""
     table_path = f"{run_path(spark, 'review_upsert')}/review"
-    read_table(spark, data_dir, "review").write.parquet(table_path)
+    write_version(read_table(spark, data_dir, "review"), table_path, 0)
     feed = valid_records(read_table(spark, data_dir, "review_feed"))
     return upsert_into(spark, table_path, feed)
 

@@ -8,8 +8,8 @@ into a change stream: a retraction (-1) of the old version and an insertion
 always describe the current versions, late lines included.
 
 Aggregated groups are written each micro-batch as a changelog partition
-(``batch_id=N``), overwritten as a whole when a batch is replayed, so the sink
-is idempotent; the final result is the latest row per group.
+(``batch_id=N``); a replayed batch that was written completely is skipped, so
+the sink is idempotent; the final result is the latest row per group.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
 
 from reviewlens.functions.dates import review_day, utc_epoch_micros
 from reviewlens.functions.lists import clean_tokens
+from reviewlens.session import path_exists
 from reviewlens.streaming.feed import classify_lines
 
 VERSION_FIELDS = [
@@ -108,7 +109,11 @@ def start_changelog(aggregated: DataFrame, output_dir: str, checkpoint_dir: str,
                     available_now: bool = True) -> StreamingQuery:
     """Write updated groups of each micro-batch to ``output_dir/batch_id=N``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        target = f"{output_dir}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return  # a replay of a batch that was written completely
+        # Replaces only a partial attempt at this same batch.
+        batch.write.mode("overwrite").parquet(target)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

@@ -24,14 +24,17 @@ def test_validation_splits_every_row(spark, odd):
 
 def test_upsert_is_idempotent(spark, odd):
     path = f"{tempfile.mkdtemp(prefix='upsert-test-')}/review"
-    read_table(spark, odd, "review").write.parquet(path)
+    quality.write_version(read_table(spark, odd, "review"), path, 0)
     feed = valid_records(read_table(spark, odd, "review_feed"))
     once = rows_of(quality.upsert_into(spark, path, feed).collect())
     twice = rows_of(quality.upsert_into(spark, path, feed).collect())
     assert once == twice
-    merged = spark.read.parquet(path)
+    assert quality.current_version(spark, path) == 2
+    merged = quality.read_current(spark, path)
     assert merged.count() == merged.select("review_id").distinct().count()
     assert merged.filter(F.col("source") == "feed").count() > 0
+    first = spark.read.parquet(path).filter(F.col("version") == 0)
+    assert first.count() == read_table(spark, odd, "review").count()
 
 
 def _plan(df) -> str:

@@ -1,6 +1,7 @@
 """Laws of the category and elite operators on generated tables, checked
 against plain-Python brute force."""
 
+import math
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -89,3 +90,39 @@ def test_repartitioning_changes_no_result(spark, sf001):
     one = categories.category_state_rollup(business.coalesce(1)).collect()
     many = categories.category_state_rollup(business.repartition(11, F.col("state"))).collect()
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+VALUES = st.lists(st.one_of(st.none(), st.just(float("nan")), st.sampled_from([1.0, 1.5, 2.0, 4.25, 5.0]),
+                            st.floats(min_value=0, max_value=10, allow_nan=False)), min_size=0, max_size=40)
+
+
+@SETTINGS
+@given(xs=VALUES, bins=st.integers(1, 12))
+def test_histogram_counts_every_value_once(spark, xs, bins):
+    from reviewlens.operators.distributions import histogram
+    df = spark.createDataFrame([(x,) for x in xs], "v double")
+    finite = [x for x in xs if x is not None and x == x]
+    rows = histogram(df, "v", bins).collect()
+    if not finite:
+        assert rows == []
+        return
+    assert len(rows) == bins and sum(r.n for r in rows) == len(finite)
+    lo, hi = min(finite), max(finite)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    expected = Counter(min(math.floor((x - lo) / width), bins - 1) for x in finite)
+    assert {r.bin: r.n for r in rows if r.n} == dict(expected)
+
+
+@SETTINGS
+@given(xs=VALUES)
+def test_density_histogram_has_unit_area_on_any_sample(spark, xs):
+    from reviewlens.operators.distributions import density_histogram
+    df = spark.createDataFrame([(x,) for x in xs], "v double")
+    finite = [x for x in xs if x is not None and x == x]
+    rows = density_histogram(df, "v").collect()
+    if not finite:
+        assert rows == []
+        return
+    assert abs(sum(r.density * (r.upper - r.lower) for r in rows) - 1) < 1e-9

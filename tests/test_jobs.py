@@ -42,11 +42,15 @@ def _plan(df) -> str:
 
 
 def test_batch_jobs_use_no_python_functions(spark, sf0001):
-    for job in [categories.top_categories, categories.category_cooccurrence, ratings.category_rating_summary,
-                ratings.elite_rating_deviation if hasattr(ratings, "elite_rating_deviation") else ratings.signed_rating_gap,
-                testing.rating_pool]:
+    """Only the streaming state functions may run Python; every batch job
+    stays in JVM expressions (whole-stage code generation)."""
+    from reviewlens.__main__ import jobs
+    for name, job in sorted(jobs().items()):
+        if job.__module__.endswith(".feed"):
+            continue
         plan = _plan(job(spark, sf0001))
-        assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+        for node in ("PythonUDF", "EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow"):
+            assert node not in plan, (name, node)
 
 
 def test_flagship_reads_only_the_category_column(spark, sf0001):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import quality as ops
-from reviewlens.session import materialize, path_exists, run_path
+from reviewlens.session import list_names, materialize, path_exists, run_path
 from reviewlens.sources import read_table
 from reviewlens.streaming.feed import valid_records
 
@@ -66,22 +66,36 @@ def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 VERSION_COLUMN = "version"
 
 
+def _versions(spark: SparkSession, table_path: str) -> list[int]:
+    prefix = f"{VERSION_COLUMN}="
+    return sorted(int(name[len(prefix):]) for name in list_names(spark, table_path)
+                  if name.startswith(prefix) and name[len(prefix):].isdigit())
+
+
 def current_version(spark: SparkSession, table_path: str) -> int | None:
-    """Newest version number of a versioned review table, None if it has none."""
-    if not path_exists(spark, table_path):
-        return None
-    versions = spark.read.parquet(table_path).select(VERSION_COLUMN).distinct().collect()
-    return max((r[VERSION_COLUMN] for r in versions), default=None)
+    """Newest completely written version of a versioned review table (the
+    folder holds Spark's success marker), None if there is none."""
+    committed = [v for v in _versions(spark, table_path)
+                 if path_exists(spark, f"{table_path}/{VERSION_COLUMN}={v}/_SUCCESS")]
+    return committed[-1] if committed else None
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of a versioned review table."""
+    """The newest completely written version of a versioned review table."""
     version = current_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no completed version under {table_path}")
     return spark.read.parquet(f"{table_path}/{VERSION_COLUMN}={version}")
 
 
-def write_version(df: DataFrame, table_path: str, version: int) -> None:
+def write_version(df: DataFrame, table_path: str, version: int | None = None) -> int:
+    """Write ``df`` as a new version (by default one past every existing one,
+    finished or not) and return its number."""
+    if version is None:
+        existing = _versions(df.sparkSession, table_path)
+        version = existing[-1] + 1 if existing else 0
     df.write.parquet(f"{table_path}/{VERSION_COLUMN}={version}")
+    return version
 
 
 def upsert_into(spark: SparkSession, table_path: str, feed_records: DataFrame) -> DataFrame:
@@ -92,9 +106,8 @@ def upsert_into(spark: SparkSession, table_path: str, feed_records: DataFrame) -
     newest, so a merge never rewrites or deletes what it read. Merging the same
     feed again gives the same rows.
     """
-    version = current_version(spark, table_path)
     stored = read_current(spark, table_path)
-    write_version(ops.review_upsert(stored, feed_records), table_path, version + 1)
+    write_version(ops.review_upsert(stored, feed_records), table_path)
     return read_current(spark, table_path)
 
 
@@ -102,7 +115,7 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a review table from the stored reviews, then merge the cleaned
     feed into it by review_id (newer feed versions replace stored ones)."""
     table_path = f"{run_path(spark, 'review_upsert')}/review"
-    write_version(read_table(spark, data_dir, "review"), table_path, 0)
+    write_version(read_table(spark, data_dir, "review"), table_path)
     feed = valid_records(read_table(spark, data_dir, "review_feed"))
     return upsert_into(spark, table_path, feed)
 

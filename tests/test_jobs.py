@@ -24,7 +24,7 @@ def test_validation_splits_every_row(spark, odd):
 
 def test_upsert_is_idempotent(spark, odd):
     path = f"{tempfile.mkdtemp(prefix='upsert-test-')}/review"
-    quality.write_version(read_table(spark, odd, "review"), path, 0)
+    assert quality.write_version(read_table(spark, odd, "review"), path) == 0
     feed = valid_records(read_table(spark, odd, "review_feed"))
     once = rows_of(quality.upsert_into(spark, path, feed).collect())
     twice = rows_of(quality.upsert_into(spark, path, feed).collect())
@@ -72,3 +72,16 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     out = f"{tempfile.mkdtemp(prefix='cli-test-')}/top"
     assert main(["top_categories", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 20
+
+
+def test_unfinished_version_is_never_read(spark, sf0001):
+    path = f"{tempfile.mkdtemp(prefix='versions-test-')}/review"
+    quality.write_version(read_table(spark, sf0001, "review"), path)
+    # An interrupted write leaves a version folder without the success marker.
+    spark.range(3).write.parquet(f"{path}/version=1")
+    import glob
+    import os
+    os.remove(glob.glob(f"{path}/version=1/_SUCCESS")[0])
+    assert quality.current_version(spark, path) == 0
+    assert quality.write_version(read_table(spark, sf0001, "review").limit(1), path) == 2
+    assert quality.current_version(spark, path) == 2

@@ -82,23 +82,28 @@ def distinct_category_count_clean(business: DataFrame) -> DataFrame:
     return tokens.agg(F.count_distinct("category").cast("long").alias("n_categories"))
 
 
-def approx_distinct_category_count(business: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the raw distinct token count: one fixed-size
-    sketch per task, merged once, instead of shuffling every token."""
-    return category_association(business).agg(
-        F.approx_count_distinct("category", rsd).cast("long").alias("n_categories"))
+def approx_distinct(col: str, lg_k: int):
+    """Estimated distinct count from a mergeable HyperLogLog sketch with 2^lg_k
+    slots (relative standard error about 1.04 / 2^(lg_k/2)); small sketches
+    stay in sparse form, so a group with few values costs few bytes."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("long")
+
+
+def approx_distinct_category_count(business: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated number of distinct raw tokens: one sketch per task, merged
+    once, instead of shuffling every token (about 0.8% standard error)."""
+    return category_association(business).agg(approx_distinct("category", lg_k).alias("n_categories"))
 
 
-def approx_top_categories(business: DataFrame, k: int = 20, rsd: float = 0.01) -> DataFrame:
-    """Top-k clean categories by an approximate count of distinct businesses.
+def approx_top_categories(business: DataFrame, k: int = 20, lg_k: int = 16) -> DataFrame:
+    """Top-k clean categories by an estimated count of distinct businesses.
 
-    Each category keeps a HyperLogLog++ sketch of its business ids, merged
-    map-side, so only (#categories x sketch) bytes are shuffled rather than every
-    (business, category) pair.
+    Each category keeps a sketch of its business ids (about 0.4% standard
+    error), merged map-side, so only (#categories x sketch) bytes are
+    shuffled rather than every (business, category) pair.
     """
     tokens = business.select("business_id", F.explode(clean_tokens("categories")).alias("category"))
-    counts = tokens.groupBy("category").agg(
-        F.approx_count_distinct("business_id", rsd).cast("long").alias("n"))
+    counts = tokens.groupBy("category").agg(approx_distinct("business_id", lg_k).alias("n"))
     return top_k(counts, k)
 
 

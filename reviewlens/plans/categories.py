@@ -59,7 +59,7 @@ def distinct_category_count_clean(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct raw category tokens (HyperLogLog++, about 1% error)."""
+    """Estimated number of distinct raw category tokens (HyperLogLog sketch, about 0.8% error)."""
     return ops.approx_distinct_category_count(_business(spark, data_dir))
 
 

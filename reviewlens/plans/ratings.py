@@ -88,15 +88,16 @@ def listed_rating_by_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str,
-                                           rsd: float = 0.0125) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per reviewed business.
+                                           lg_k: int = 14) -> DataFrame:
+    """Estimated distinct authors per reviewed business.
 
-    Each business keeps a fixed-size sketch merged map-side, so the hot
-    business costs one sketch per task instead of a shuffle of its authors.
+    Each business keeps a mergeable HyperLogLog sketch (about 0.8% standard
+    error, sparse while small), combined map-side, so the hot business costs
+    one sketch per task instead of a shuffle of its authors.
     """
-    from pyspark.sql import functions as F
+    from reviewlens.operators.categories import approx_distinct
     return _review(spark, data_dir).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users"))
+        approx_distinct("user_id", lg_k).alias("n_users"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str,

@@ -122,8 +122,11 @@ def start_changelog(aggregated: DataFrame, output_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def latest_per_group(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """The newest changelog row of every group."""
+def latest_per_group(spark: SparkSession, output_dir: str, keys: list[str],
+                     empty_schema: str) -> DataFrame:
+    """The newest changelog row of every group (none if no batch was written)."""
+    if not path_exists(spark, output_dir):
+        return spark.createDataFrame([], empty_schema)
     log = spark.read.parquet(output_dir)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     return (log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
@@ -131,17 +134,21 @@ def latest_per_group(spark: SparkSession, output_dir: str, keys: list[str]) -> D
 
 
 def final_business_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
-    latest = latest_per_group(spark, output_dir, ["business_id"]).filter(F.col("n_reviews") > 0)
+    latest = latest_per_group(spark, output_dir, ["business_id"],
+                              "business_id string, n_reviews long, n_rated long, stars_sum double"
+                              ).filter(F.col("n_reviews") > 0)
     return latest.select("business_id", F.col("n_reviews").cast("long"), F.col("n_rated").cast("long"),
                          F.when(F.col("n_rated") > 0, F.col("stars_sum") / F.col("n_rated")).alias("mean_stars"))
 
 
 def final_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    latest = latest_per_group(spark, output_dir, ["day"]).filter(F.col("n_reviews") > 0)
+    latest = latest_per_group(spark, output_dir, ["day"], "day string, n_reviews long, n_late long"
+                              ).filter(F.col("n_reviews") > 0)
     return latest.select("day", F.col("n_reviews").cast("long"), F.col("n_late").cast("long"))
 
 
 def final_category_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    latest = latest_per_group(spark, output_dir, ["category"]).filter(F.col("n_reviews") > 0)
+    latest = latest_per_group(spark, output_dir, ["category"], "category string, n_reviews long"
+                              ).filter(F.col("n_reviews") > 0)
     return latest.select("category", F.col("n_reviews").cast("long"))
 

@@ -120,3 +120,15 @@ def test_category_counts_follow_current_versions(spark, odd):
     expected = (cur.join(category_association_clean(business), "business_id")
                 .groupBy("category").agg(F.count("*").alias("n_reviews")))
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_aggregates_over_a_feed_without_files_are_empty(spark):
+    base = tempfile.mkdtemp(prefix="empty-feed-")
+    os.makedirs(f"{base}/src")
+    lines = ingest.read_feed_stream(spark, f"{base}/src", "*.parquet")
+    q = aggregates.start_changelog(aggregates.business_rating_changes(aggregates.version_changes(lines)),
+                                   f"{base}/log", f"{base}/cp")
+    ingest.run_to_end([q])
+    got = aggregates.final_business_ratings(spark, f"{base}/log")
+    assert got.count() == 0
+    assert got.columns == ["business_id", "n_reviews", "n_rated", "mean_stars"]

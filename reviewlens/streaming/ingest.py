@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewlens.sources.schemas import FEED_RECORD_SCHEMA, REVIEW_FEED_SCHEMA
+from reviewlens.session import path_exists
 from reviewlens.streaming.feed import classify_lines
 
 RECORD_SCHEMA = StructType([REVIEW_FEED_SCHEMA["line_no"], REVIEW_FEED_SCHEMA["arrived_at"],
@@ -109,11 +110,20 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+REJECT_SCHEMA = StructType([REVIEW_FEED_SCHEMA["line_no"], REVIEW_FEED_SCHEMA["arrived_at"],
+                            REVIEW_FEED_SCHEMA["value"], StructField("reason", StringType())])
+
+
+def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A file sink's table; empty when the stream never wrote a batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{output_dir}/records")
+    return _read_sink(spark, f"{output_dir}/records", RECORD_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
-    schema = StructType([REVIEW_FEED_SCHEMA["line_no"], REVIEW_FEED_SCHEMA["arrived_at"],
-                         REVIEW_FEED_SCHEMA["value"], StructField("reason", StringType())])
-    return spark.read.schema(schema).parquet(f"{output_dir}/rejects")
+    return _read_sink(spark, f"{output_dir}/rejects", REJECT_SCHEMA)

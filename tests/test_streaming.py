@@ -132,3 +132,11 @@ def test_aggregates_over_a_feed_without_files_are_empty(spark):
     got = aggregates.final_business_ratings(spark, f"{base}/log")
     assert got.count() == 0
     assert got.columns == ["business_id", "n_reviews", "n_rated", "mean_stars"]
+
+
+def test_ingest_of_a_feed_without_files_is_empty(spark):
+    base = tempfile.mkdtemp(prefix="empty-ingest-")
+    os.makedirs(f"{base}/src")
+    run_ingest(spark, f"{base}/src", f"{base}/out", f"{base}/cp")
+    assert ingest.read_records(spark, f"{base}/out").count() == 0
+    assert ingest.read_rejects(spark, f"{base}/out").columns == ["line_no", "arrived_at", "value", "reason"]

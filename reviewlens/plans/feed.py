@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.session import run_path
-from reviewlens.sources import read_table
+from reviewlens.session import is_directory, run_path
+from reviewlens.sources import read_table, table_path
 from reviewlens.streaming import aggregates, ingest
 
 FEED_FILE = "review_feed.parquet"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table as a stream: its folder of part files when it is one,
+    otherwise the single Parquet file picked out of the data folder."""
+    path = table_path(data_dir, "review_feed")
+    if is_directory(spark, path):
+        return ingest.read_feed_stream(spark, path, "*.parquet")
     return ingest.read_feed_stream(spark, data_dir, FEED_FILE)
 
 

@@ -1,8 +1,9 @@
 """Data quality: orphans, reconciliations, latest versions and validation.
 
-Existence checks are left/anti joins on the key; adaptive execution chooses a
-broadcast only when the runtime size of the key side is small and splits a
-skewed key on the review side otherwise.
+Existence checks first find the missing ids with an anti join of distinct ids
+(narrow rows, skew-safe), then join review rows only to that set; adaptive
+execution broadcasts it when its runtime size is small and otherwise splits
+skewed partitions of the review side.
 """
 
 from __future__ import annotations
@@ -16,14 +17,34 @@ from reviewlens.sources.schemas import REVIEW_SCHEMA
 REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 
 
+def missing_keys(referenced: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct ``key`` values of ``referenced`` that ``listed`` lacks, with
+    ``flag`` set to true.
+
+    Both sides are reduced to distinct ids first (combined map-side, so a hot
+    id is one partial row per task); the result is usually small, so joining
+    it back to full rows lets adaptive execution broadcast it instead of
+    shuffling every row on the hot key.
+    """
+    return (referenced.select(key).distinct()
+            .join(listed.select(key).distinct(), key, "left_anti")
+            .withColumn(flag, F.lit(True)))
+
+
+def _flag_missing(rows: DataFrame, review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
+    """Adds missing_business and missing_user (true or false) to review rows."""
+    mb = missing_keys(review, business, "business_id", "_mb")
+    mu = missing_keys(review, users, "user_id", "_mu")
+    return (rows.join(mb, "business_id", "left").join(mu, "user_id", "left")
+            .withColumn("missing_business", F.coalesce("_mb", F.lit(False)))
+            .withColumn("missing_user", F.coalesce("_mu", F.lit(False)))
+            .drop("_mb", "_mu"))
+
+
 def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Review ids with a row pointing at a missing business or user."""
-    biz = business.select("business_id").distinct().withColumn("_has_business", F.lit(True))
-    usr = users.select("user_id").distinct().withColumn("_has_user", F.lit(True))
     rows = review.select("review_id", "business_id", "user_id").distinct()
-    checked = (rows.join(biz, "business_id", "left").join(usr, "user_id", "left")
-               .withColumn("missing_business", F.col("_has_business").isNull())
-               .withColumn("missing_user", F.col("_has_user").isNull())
+    checked = (_flag_missing(rows, review, business, users)
                .filter(F.col("missing_business") | F.col("missing_user")))
     agg = checked.groupBy("review_id").agg(
         F.min(F.struct("business_id", "user_id")).alias("ids"),
@@ -81,19 +102,18 @@ def review_checks(review: DataFrame, business: DataFrame, users: DataFrame) -> D
     so even a row copied a million times is one partial row per task): within
     each group of identical rows, all but the first copy fail.
     """
-    biz = business.select("business_id").distinct().withColumn("_has_business", F.lit(True))
-    usr = users.select("user_id").distinct().withColumn("_has_user", F.lit(True))
     counted = review.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    # Joins see each distinct row once; copies are expanded afterwards, inside each task.
-    checked = counted.join(biz, "business_id", "left").join(usr, "user_id", "left")
+    # Joins see each distinct row once, and only against the (usually small)
+    # sets of missing ids; copies are expanded afterwards, inside each task.
+    checked = _flag_missing(counted, review, business, users)
     joined = checked.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     stars = F.col("stars")
     reasons = F.filter(F.array(
         F.when(stars.isNull(), F.lit("missing_stars")),
         F.when(stars.isNotNull() & ((stars < 1) | (stars > 5)), F.lit("bad_stars")),
         F.when(~is_valid_review_date("date"), F.lit("bad_date")),
-        F.when(F.col("_has_business").isNull(), F.lit("unknown_business")),
-        F.when(F.col("_has_user").isNull(), F.lit("unknown_user")),
+        F.when(F.col("missing_business"), F.lit("unknown_business")),
+        F.when(F.col("missing_user"), F.lit("unknown_user")),
         F.when(F.col("_copy") > 1, F.lit("repeated_row")),
     ), lambda r: r.isNotNull())
     return joined.select(*REVIEW_COLUMNS, reasons.alias("reasons"))

@@ -34,6 +34,7 @@ from reviewlens.streaming.feed import classify_lines
 RECORD_SCHEMA = StructType([REVIEW_FEED_SCHEMA["line_no"], REVIEW_FEED_SCHEMA["arrived_at"],
                             *[StructField(f.name, f.dataType, True) for f in FEED_RECORD_SCHEMA.fields]])
 RECORD_OUTPUT = [f.name for f in RECORD_SCHEMA.fields]
+LINE_COLUMNS = [f.name for f in REVIEW_FEED_SCHEMA.fields]
 REJECT_COLUMNS = ["line_no", "arrived_at", "value", "reason"]
 
 
@@ -72,15 +73,22 @@ def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if seen or first is None:
         return
     state.update((int(first["line_no"].iloc[0]),))
-    yield first[RECORD_OUTPUT]
+    yield first[LINE_COLUMNS]
 
 
 def drop_resends(valid: DataFrame) -> DataFrame:
-    """Streaming re-send removal keyed by the hash of each line's text."""
-    keyed = valid.withColumn("_text_key", F.sha2("value", 256)).select("_text_key", *RECORD_OUTPUT)
-    return keyed.groupBy("_text_key").applyInPandasWithState(
-        _keep_first, RECORD_SCHEMA, StructType([StructField("first_line_no", REVIEW_FEED_SCHEMA["line_no"].dataType)]),
+    """Streaming re-send removal keyed by the hash of each line's text.
+
+    Only (line_no, arrived_at, value) pass through the state function; the
+    record fields are a function of the text, so they are decoded afterwards
+    on the JVM side, once per kept line.
+    """
+    keyed = valid.select(F.sha2("value", 256).alias("_text_key"), *LINE_COLUMNS)
+    firsts = keyed.groupBy("_text_key").applyInPandasWithState(
+        _keep_first, REVIEW_FEED_SCHEMA,
+        StructType([StructField("first_line_no", REVIEW_FEED_SCHEMA["line_no"].dataType)]),
         "append", GroupStateTimeout.NoTimeout)
+    return classify_lines(firsts).select(*RECORD_OUTPUT)
 
 
 def _trigger(writer, available_now: bool):
@@ -91,7 +99,7 @@ def start_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> list[StreamingQuery]:
     """Start the records and rejects queries over a stream of feed lines."""
     classified = classify_lines(lines)
-    valid = classified.filter(F.col("reason").isNull()).select(*RECORD_OUTPUT, "value")
+    valid = classified.filter(F.col("reason").isNull()).select(*LINE_COLUMNS)
     records = (_trigger(drop_resends(valid).writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", f"{checkpoint_dir}/records"), available_now)
                .start(f"{output_dir}/records"))

@@ -80,3 +80,39 @@ def elite_review_share_by_year(users: DataFrame, review: DataFrame) -> DataFrame
         F.coalesce(F.sum(F.when(F.col("_elite"), F.col("rows"))), F.lit(0)).alias("n_elite_reviews"))
     return per_year.select("year", F.col("n_reviews").cast("long"), F.col("n_elite_reviews").cast("long"),
                            (F.col("n_elite_reviews") * 100.0 / F.col("n_reviews")).alias("percent"))
+
+
+def category_rating_trend(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Per clean category and review year: reviews, rated reviews and mean stars.
+
+    Reviews are first reduced to per (business, year) sums, combined map-side,
+    so the hot business adds one row per year before meeting its categories.
+    """
+    from reviewlens.operators.categories import business_categories
+    per_business_year = (review.filter(F.col("date").isNotNull())
+                         .groupBy("business_id", review_year("date").alias("year"))
+                         .agg(F.count(F.lit(1)).alias("rows"), F.count("stars").alias("rated"),
+                              F.sum("stars").alias("stars_sum")))
+    joined = business_categories(business).join(per_business_year, "business_id")
+    return joined.groupBy("category", "year").agg(
+        F.sum("rows").cast("long").alias("n_reviews"),
+        F.sum("rated").cast("long").alias("n_rated"),
+        F.try_divide(F.sum("stars_sum"), F.sum("rated")).alias("mean_stars"))
+
+
+def user_cohort_activity(users: DataFrame, review: DataFrame) -> DataFrame:
+    """Per sign-up year and review year: cohort size, users of the cohort who
+    wrote a review dated in that year, and their share in percent.
+
+    Reviews are reduced to distinct (user, year) pairs before the join, so a
+    prolific author counts once per year.
+    """
+    cohorts = users.select("user_id", review_year("member_since").alias("cohort"))
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (review.filter(F.col("date").isNotNull())
+              .select("user_id", review_year("date").alias("year")).distinct())
+    counts = (cohorts.join(active, "user_id").groupBy("cohort", "year")
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    return counts.join(sizes, "cohort").select(
+        "cohort", "year", F.col("cohort_users").cast("long"), F.col("active_users").cast("long"),
+        (F.col("active_users") * 100.0 / F.col("cohort_users")).alias("percent"))

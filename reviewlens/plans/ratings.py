@@ -87,6 +87,16 @@ def listed_rating_by_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.listed_rating_by_open_days(_business(spark, data_dir))
 
 
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean stars per clean category and review year."""
+    return activity.category_rating_trend(_business(spark, data_dir), _review(spark, data_dir))
+
+
+def user_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sign-up cohort of users writing reviews in each year."""
+    return activity.user_cohort_activity(read_table(spark, data_dir, "users"), _review(spark, data_dir))
+
+
 def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str,
                                            lg_k: int = 14) -> DataFrame:
     """Estimated distinct authors per reviewed business.
@@ -211,3 +221,23 @@ SELECT open_days, count(*) AS n_rows, count(stars) AS n_rated, avg(stars) AS mea
        min(stars) AS min_stars, max(stars) AS max_stars
 FROM d GROUP BY open_days
 """
+
+CATEGORY_RATING_TREND_SQL = """
+WITH pairs AS (SELECT DISTINCT business_id, category FROM (
+  SELECT business_id, trim(unnest(string_split(categories, ','))) AS category FROM business)
+  WHERE category <> '')
+SELECT p.category, substr(r.date, 1, 4) AS year, count(*) AS n_reviews, count(r.stars) AS n_rated,
+       avg(r.stars) AS mean_stars
+FROM pairs p JOIN review r ON p.business_id = r.business_id
+WHERE r.date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+USER_COHORT_ACTIVITY_SQL = """
+WITH c AS (SELECT user_id, substr(member_since, 1, 4) AS cohort FROM users),
+s AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY cohort),
+a AS (SELECT DISTINCT user_id, substr(date, 1, 4) AS year FROM review WHERE date IS NOT NULL)
+SELECT c.cohort, a.year, s.cohort_users, count(*) AS active_users, 100.0 * count(*) / s.cohort_users AS percent
+FROM c JOIN a ON c.user_id = a.user_id JOIN s ON c.cohort = s.cohort
+GROUP BY c.cohort, a.year, s.cohort_users
+"""

@@ -58,10 +58,12 @@ def top_k(counts: DataFrame, k: int, value: str = "n", label: str = "category",
 
 
 def top_categories(business: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent raw tokens, ties by token in code-point order."""
     return top_k(category_counts(business), k)
 
 
 def top_categories_clean(business: DataFrame, k: int = 20) -> DataFrame:
+    """The k clean categories held by the most distinct businesses."""
     return top_k(category_counts_clean(business), k)
 
 
@@ -73,11 +75,13 @@ def bar_series(counts: DataFrame, label: str, value: str, k: int = 10) -> DataFr
 
 
 def distinct_category_count(business: DataFrame) -> DataFrame:
+    """Exact number of distinct raw tokens (an empty token counts)."""
     return category_association(business).agg(
         F.count_distinct("category").cast("long").alias("n_categories"))
 
 
 def distinct_category_count_clean(business: DataFrame) -> DataFrame:
+    """Exact number of distinct clean categories."""
     tokens = business.select(F.explode(clean_tokens("categories")).alias("category"))
     return tokens.agg(F.count_distinct("category").cast("long").alias("n_categories"))
 

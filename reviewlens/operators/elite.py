@@ -112,7 +112,7 @@ def elite_pie_series(users: DataFrame) -> DataFrame:
 
 
 def ranked_by_tenure(users: DataFrame) -> DataFrame:
-    """Users with a list, ordered by raw elite years desc, then user_id."""
+    """(user_id, name, elite_years) of users with a list, the input of tenure rankings."""
     return elite_tenure(users).select("user_id", "name", "elite_years")
 
 
@@ -129,6 +129,7 @@ def users_by_tenure(users: DataFrame) -> DataFrame:
 
 
 def top_elite_users(users: DataFrame, k: int = 5) -> DataFrame:
+    """The k users with the most raw elite years, ties by user_id."""
     from reviewlens.operators.categories import top_k
     return top_k(ranked_by_tenure(users), k, value="elite_years", label="user_id", extra=["name"])
 

@@ -85,3 +85,26 @@ def test_unfinished_version_is_never_read(spark, sf0001):
     assert quality.current_version(spark, path) == 0
     assert quality.write_version(read_table(spark, sf0001, "review").limit(1), path) == 2
     assert quality.current_version(spark, path) == 2
+
+
+def test_hot_key_aggregations_combine_before_shuffling(spark, sf0001):
+    """Per-business and per-user aggregates run a partial aggregate on the map
+    side, so a business with a third of all reviews sends one row per task."""
+    for job in (ratings.mean_rating_by_business, ratings.mean_rating_by_user, ratings.monthly_review_volume):
+        plan = _plan(job(spark, sf0001))
+        assert "partial_" in plan, job.__name__
+
+
+def test_full_join_reuses_the_aggregation_partitioning(spark, sf0001):
+    """The full outer join of the two per-business means needs no shuffle of
+    its own: each side is already hash-partitioned by business_id."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = ratings.rating_full_join(spark, sf0001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    if "SortMergeJoin" in plan:
+        assert plan.count("Exchange hashpartitioning") == 2

@@ -108,3 +108,32 @@ def test_full_join_reuses_the_aggregation_partitioning(spark, sf0001):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
     if "SortMergeJoin" in plan:
         assert plan.count("Exchange hashpartitioning") == 2
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """The subtree text under every single-partition exchange of a plan."""
+    lines = plan.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line or "ReusedExchange" in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        sub = []
+        for nxt in lines[i + 1:]:
+            if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                break
+            sub.append(nxt)
+        out.append("\n".join(sub))
+    return out
+
+
+def test_no_single_partition_step_over_unaggregated_rows(spark, sf0001):
+    """Whatever is moved into one partition (global totals, top-k numbering,
+    shares) has been aggregated or limited first."""
+    from reviewlens.__main__ import jobs
+    reduced = ("Aggregate", "TakeOrderedAndProject", "Limit", "LocalTableScan", "Range", "Scan ExistingRDD")
+    for name, job in sorted(jobs().items()):
+        if job.__module__.endswith(".feed"):
+            continue
+        for sub in _single_partition_inputs(_plan(job(spark, sf0001))):
+            assert any(r in sub for r in reduced), (name, sub[:400])

@@ -126,3 +126,31 @@ def test_density_histogram_has_unit_area_on_any_sample(spark, xs):
         assert rows == []
         return
     assert abs(sum(r.density * (r.upper - r.lower) for r in rows) - 1) < 1e-9
+
+
+POOLS = st.tuples(st.lists(st.sampled_from([1.0, 2.0, 2.5, 3.0, 4.0, 5.0]), min_size=1, max_size=5),
+                  st.lists(st.sampled_from([1.0, 2.0, 3.5, 4.0, 5.0]), min_size=1, max_size=5))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(pool=POOLS)
+def test_permutation_p_value_close_to_exact_enumeration(spark, pool):
+    import itertools
+    from reviewlens.operators import resampling as rs
+    a, b = pool
+    values = a + b
+    n, total = len(a), sum(values)
+
+    def stat(idx):
+        s = sum(values[i] for i in idx)
+        return abs(s / n - (total - s) / len(b))
+
+    observed = stat(range(n))
+    splits = list(itertools.combinations(range(len(values)), n))
+    exact = sum(1 for idx in splits if stat(idx) >= observed - 1e-12) / len(splits)
+    rows = [("a", f"a{i}", v) for i, v in enumerate(a)] + [("b", f"b{i}", v) for i, v in enumerate(b)]
+    df = spark.createDataFrame(rows, "group string, business_id string, value double")
+    out = rs.permutation_test(rs.prepare_pool(df, [], "business_id", 2000), 2000, 42).first()
+    assert abs(out.observed - observed) < 1e-9
+    assert abs(out.p_value - exact) < 0.05
+    assert (out.p_value > 0) == (out.max_statistic >= out.observed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.sources.schemas import FEED_RECORD_SCHEMA
@@ -12,10 +12,6 @@ NUMERIC_VARIANT_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 RECORD_COLUMNS = [f.name for f in FEED_RECORD_SCHEMA.fields]
 
 
-def _field(parsed: Column, name: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``reason`` (NULL for a valid line) and the decoded record fields.
 
@@ -23,24 +19,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     non-empty string and whose stars is absent, null or a number from 1 to 5.
     Otherwise the reason is 'unparsable', 'missing_review_id' or 'bad_stars',
     checked in that order. Record fields are read with the explicit record
-    schema; missing fields become NULL and extra fields are ignored.
+    schema (missing fields become NULL, extra fields are ignored); they are
+    meant for valid lines. Each line is parsed once, into a variant column
+    that the checks and the fields share.
     """
-    parsed = F.try_parse_json("value")
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
-    rid = _field(parsed, "review_id")
-    rid_ok = (F.coalesce(F.schema_of_variant(rid) == "STRING", F.lit(False))
-              & (F.try_variant_get(parsed, "$.review_id", "string") != ""))
-    stars = _field(parsed, "stars")
-    stars_value = F.try_variant_get(parsed, "$.stars", "double")
-    stars_ok = (stars.isNull() | F.is_variant_null(stars)
-                | (F.schema_of_variant(stars).rlike(NUMERIC_VARIANT_TYPE)
-                   & (stars_value >= 1) & (stars_value <= 5)))
+    parsed = lines.select("*", F.try_parse_json("value").alias("_parsed"))
+    v = F.col("_parsed")
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    rid = F.try_variant_get(v, "$.review_id", "variant")
+    rid_ok = F.coalesce((F.schema_of_variant(rid) == "STRING")
+                        & (F.try_variant_get(v, "$.review_id", "string") != ""), F.lit(False))
+    stars = F.try_variant_get(v, "$.stars", "variant")
+    stars_value = F.try_variant_get(v, "$.stars", "double")
+    stars_ok = F.coalesce(stars.isNull() | F.is_variant_null(stars)
+                          | (F.schema_of_variant(stars).rlike(NUMERIC_VARIANT_TYPE)
+                             & (stars_value >= 1) & (stars_value <= 5)), F.lit(False))
     reason = (F.when(~is_object, F.lit("unparsable"))
-              .when(~F.coalesce(rid_ok, F.lit(False)), F.lit("missing_review_id"))
-              .when(~F.coalesce(stars_ok, F.lit(False)), F.lit("bad_stars")))
-    fields = [F.when(reason.isNull(), F.try_variant_get(parsed, f"$.{f.name}", f.dataType.simpleString()))
-              .alias(f.name) for f in FEED_RECORD_SCHEMA.fields]
-    return lines.select("*", reason.alias("reason"), *fields)
+              .when(~rid_ok, F.lit("missing_review_id"))
+              .when(~stars_ok, F.lit("bad_stars")))
+    fields = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+              for f in FEED_RECORD_SCHEMA.fields]
+    return parsed.select(*lines.columns, reason.alias("reason"), *fields)
 
 
 def valid_records(lines: DataFrame) -> DataFrame:

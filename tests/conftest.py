@@ -20,6 +20,8 @@ def data_root() -> str:
 def spark():
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
+               .config("spark.sql.ui.retainedExecutions", "50")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")

@@ -40,9 +40,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         .drop("_text", "_prefix"), "exact-hashes")
 
     suspects = hashed.filter("maybe")
-    groups = (suspects.groupBy("_content").agg(F.max("_id").alias("keep_id"),
-                                               F.count(F.lit(1)).alias("group_size"))
-              .filter("group_size > 1"))
+    # Stored, so that the join below deals out its rows itself and can split a very large group.
+    groups = stored(suspects.groupBy("_content").agg(F.max("_id").alias("keep_id"),
+                                                     F.count(F.lit(1)).alias("group_size"))
+                    .filter("group_size > 1"), "exact-groups")
     found = suspects.join(groups, "_content", "left")
     alone = hashed.filter("not maybe").withColumns(
         {"keep_id": F.col("_id"), "group_size": F.lit(1).cast("long")})

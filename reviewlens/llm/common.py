@@ -56,3 +56,15 @@ def may_hold(df: DataFrame, keys: DataFrame, *columns: str, bits: int = FILTER_B
             .withColumn("_byte", byte.cast("int"))
             .withColumn(flag, F.coalesce(held, F.lit(False)))
             .drop("_bucket", "_place", "_bits", "_byte"))
+
+
+def without(docs: DataFrame, dropped: DataFrame, column: str) -> DataFrame:
+    """``docs`` without the rows whose ``column`` is in ``dropped``; null is never dropped.
+
+    Only rows that may be dropped are shuffled.
+    """
+    gone = stored(dropped.select(F.col(column).alias("_gone")).distinct(), "dropped")
+    names = [f"`{name}`" for name in docs.columns]
+    flagged = may_hold(docs, key_filter(gone, "_gone"), column, flag="_maybe")
+    kept = flagged.filter("_maybe").join(gone, F.col(column) == F.col("_gone"), "left_anti")
+    return kept.unionByName(flagged.filter("not _maybe")).select(*names)

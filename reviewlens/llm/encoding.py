@@ -10,7 +10,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Pieces that a worker remembers, about 200 bytes each; then it starts afresh.
+# Pieces that a worker remembers, about 200 bytes each and as much again for their text; when there
+# are more, it starts afresh.
 REMEMBERED = 700_000
 # No token of a split-at-words tokenizer reaches over a single space between two visible characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -86,7 +87,7 @@ class PieceEncoder:
             gc.enable()
 
     def _learn(self, texts: Iterable[list[str]], decode: bool) -> None:
-        if len(self.ids) > REMEMBERED:
+        if len(self.ids) + len(self.decoded) > REMEMBERED:
             self.ids.clear()
             self.decoded.clear()
         new = [piece for piece in set().union(*texts) if piece not in self.ids]

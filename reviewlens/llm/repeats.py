@@ -22,7 +22,7 @@ WINDOW = 400
 _ANCHOR = WINDOW // 2
 # Symbols of the suffix order are strings of this many bytes; a window is ten of them.
 _SYMBOL = WINDOW // 10
-_SHARD_BYTES, _MERGED_BYTES = 1 << 18, 1 << 21
+_SHARD_BYTES, _MERGED_BYTES = 1 << 18, 1 << 20
 # Long texts are worked on in overlapping parts.
 _PART = 1 << 23
 _VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reviewlens.session import run_path
@@ -12,6 +14,19 @@ from reviewlens.session import run_path
 FILTER_BITS = 1 << 27
 
 
+def in_slices(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], rows: int = 1000) -> Callable:
+    """``work`` for ``mapInArrow``, given a few rows at a time; afterwards its memory goes back.
+
+    Workers stay for later tasks, and what one kind of work leaves behind would add to the next.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def whole_text(name: str) -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

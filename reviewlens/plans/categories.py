@@ -176,5 +176,5 @@ def top_categories_sql(spark: SparkSession, data_dir: str, view: str = "business
 def top_categories_json(spark: SparkSession, json_path: str, k: int = 20) -> DataFrame:
     """The flagship ranking over listings stored as JSON Lines, read with the
     explicit business schema (no inference pass)."""
-    from reviewlens.sources import BUSINESS_SCHEMA, read_json
-    return ops.top_categories(read_json(spark, json_path, BUSINESS_SCHEMA), k)
+    from reviewlens.sources import BUSINESS_SCHEMA, scan_format
+    return ops.top_categories(scan_format(spark, json_path, "json", ["business_id", "categories"], BUSINESS_SCHEMA), k)

@@ -24,7 +24,7 @@ def review_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rating_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-area histogram of per-business mean ratings, automatic bin count."""
-    return ops.density_histogram(_means(spark, data_dir), "review_rating")
+    return ops.density_histogram(mean_rating_by_business(read_table(spark, data_dir, "review")), "review_rating")
 
 
 def review_rating_kde(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def review_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid feed lines with their reason, from the ingestion's quarantine."""
-    return ingest.read_rejects(spark, _ingest(spark, data_dir))
+    base = run_path(spark, "review_feed_rejects")
+    ingest.run_to_end([ingest.start_rejects(_feed(spark, data_dir), f"{base}/out", f"{base}/checkpoint")])
+    return ingest.read_rejects(spark, f"{base}/out")
 
 
 def _run_aggregate(spark: SparkSession, name: str, build) -> str:

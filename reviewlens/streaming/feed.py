@@ -15,7 +15,8 @@ RECORD_COLUMNS = [f.name for f in FEED_RECORD_SCHEMA.fields]
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``reason`` (NULL for a valid line) and the decoded record fields.
 
-    A line is valid when it parses as one JSON object whose review_id is a
+    A line is valid when it is one JSON object and nothing else, without repeated
+    field names, whose review_id is a
     non-empty string and whose stars is absent, null or a number from 1 to 5.
     Otherwise the reason is 'unparsable', 'missing_review_id' or 'bad_stars',
     checked in that order. Record fields are read with the explicit record
@@ -23,7 +24,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     meant for valid lines. Each line is parsed once, into a variant column
     that the checks and the fields share.
     """
-    parsed = lines.select("*", F.try_parse_json("value").alias("_parsed"))
+    # The parser stops after the first value, so the line is read as the first of
+    # two elements: whatever follows its object moves the hash or breaks the list.
+    mark = F.sha2("value", 256)
+    parsed = lines.select("*", mark.alias("_mark"), F.try_parse_json(
+        F.concat(F.lit("["), "value", F.lit(',"'), mark, F.lit('"]'))).alias("_parsed"))
+    complete = F.try_variant_get("_parsed", "$[1]", "string") == F.col("_mark")
+    parsed = parsed.withColumn("_parsed", F.when(complete, F.try_variant_get("_parsed", "$[0]", "variant")))
     v = F.col("_parsed")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     rid = F.try_variant_get(v, "$.review_id", "variant")

@@ -95,19 +95,28 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def start_records(lines: DataFrame, output_dir: str, checkpoint_dir: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start writing the valid lines of a stream of feed lines, re-sends dropped."""
+    valid = classify_lines(lines).filter(F.col("reason").isNull()).select(*LINE_COLUMNS)
+    return (_trigger(drop_resends(valid).writeStream.format("parquet").outputMode("append")
+                     .option("checkpointLocation", f"{checkpoint_dir}/records"), available_now)
+            .start(f"{output_dir}/records"))
+
+
+def start_rejects(lines: DataFrame, output_dir: str, checkpoint_dir: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start writing the invalid lines of a stream of feed lines with their reasons."""
+    invalid = classify_lines(lines).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return (_trigger(invalid.writeStream.format("parquet").outputMode("append")
+                     .option("checkpointLocation", f"{checkpoint_dir}/rejects"), available_now)
+            .start(f"{output_dir}/rejects"))
+
+
 def start_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> list[StreamingQuery]:
     """Start the records and rejects queries over a stream of feed lines."""
-    classified = classify_lines(lines)
-    valid = classified.filter(F.col("reason").isNull()).select(*LINE_COLUMNS)
-    records = (_trigger(drop_resends(valid).writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", f"{checkpoint_dir}/records"), available_now)
-               .start(f"{output_dir}/records"))
-    rejects = (_trigger(classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-                        .writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", f"{checkpoint_dir}/rejects"), available_now)
-               .start(f"{output_dir}/rejects"))
-    return [records, rejects]
+    return [start(lines, output_dir, checkpoint_dir, available_now) for start in (start_records, start_rejects)]
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

@@ -76,12 +76,17 @@ def test_line_classification(spark):
         '{"review_id": "r9", "stars": 3',
         '[1, 2]',
         '{"review_id": "r10", "text": "caf\\u00e9"}',
+        '{"review_id": "r11", "stars": 4} junk',
+        '{"review_id": "r12"}{"review_id": "r13"}',
+        '{"review_id": "r14", "stars": 3},',
+        '{"review_id": "r15", "review_id": "r16"}',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_no long, value string")
     got = {r.line_no: (r.reason, r.text) for r in classify_lines(df).collect()}
     assert [got[i][0] for i in range(len(values))] == [
         None, None, None, "bad_stars", "bad_stars", "missing_review_id", "missing_review_id",
-        "missing_review_id", "unparsable", "unparsable", None]
+        "missing_review_id", "unparsable", "unparsable", None,
+        "unparsable", "unparsable", "unparsable", "unparsable"]
     assert got[10][1] == "café"
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reviewlens.llm.common import in_slices, whole_text
-from reviewlens.llm.encoding import encoder, pieces
+from reviewlens.llm.encoding import PieceEncoder, pieces
 
 # The hash covers 32 bytes; one place in 1,024 is a cut.
 _WINDOW_DOUBLINGS = 5
@@ -67,7 +67,7 @@ def _ends(chunk: str) -> tuple[str, str | None, str]:
 
 def _encoded(tokenizer: str, texts_at_once: int = 128):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(tokenizer)
+        known = PieceEncoder(tokenizer)  # gone after the task, with all that it remembers
         remembered: dict[str, tuple[str, bytes | None, bytes, str]] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, texts_at_once):

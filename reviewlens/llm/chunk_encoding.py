@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reviewlens.llm.common import in_slices, whole_text
+from reviewlens.llm.common import mapped, whole_text
 from reviewlens.llm.encoding import PieceEncoder, pieces
 
 # The hash covers 32 bytes; one place in 1,024 is a cut.
@@ -115,7 +115,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     texts count as empty and have no ids; repeated rows and null ids are kept.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text_column).alias("text"))
-    return rows.mapInArrow(in_slices(_encoded(tokenizer)), "id bigint, ids binary, decoded string").withColumnRenamed(
+    return mapped(rows, _encoded(tokenizer), "id bigint, ids binary, decoded string").withColumnRenamed(
         "id", id_column)
 
 

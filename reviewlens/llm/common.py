@@ -6,10 +6,12 @@ import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reviewlens.session import run_path
 
+# Bytes of rows handed to a worker at once; executor and worker both hold them, for every running task.
+BATCH_BYTES = 4 << 20
 # Bits of a key filter: 16 MiB when full, whatever the number of keys.
 FILTER_BITS = 1 << 27
 
@@ -27,6 +29,23 @@ def in_slices(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
     return run
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound the bytes of a batch for Python workers, unless the session has a bound of its own.
+
+    Spark otherwise sends 10,000 rows at a time, which for whole texts is tens of megabytes.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
+def mapped(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+           schema: str) -> DataFrame:
+    """``df.mapInArrow`` in small batches and slices, for rows that hold whole texts."""
+    small_batches(df.sparkSession)
+    return df.mapInArrow(in_slices(work), schema)
+
+
 def whole_text(name: str) -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

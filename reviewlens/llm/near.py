@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reviewlens.llm.common import in_slices, key_filter, may_hold, stored, whole_text
+from reviewlens.llm.common import key_filter, mapped, may_hold, stored, whole_text
 
 SHINGLE_WORDS = 5
 # Two sets are near if the common part makes up so many hundredths of the union.
@@ -145,14 +145,14 @@ def near_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
              .distinct())
     known = sketches.select("id", "n", "bands")
     of_centre = known.toDF("centre", "centre_n", "centre_bands")
-    likely = stored(stored(pairs, "near-pairs").join(known, "id").join(of_centre, "centre")
-                    .mapInArrow(in_slices(_likely), "id bigint, centre bigint"), "near-likely")
+    likely = stored(mapped(stored(pairs, "near-pairs").join(known, "id").join(of_centre, "centre"),
+                           _likely, "id bigint, centre bigint"), "near-likely")
 
     wanted = stored(likely.select("id").union(likely.select("centre")).distinct(), "near-wanted")
-    sets = stored(may_hold(texts, key_filter(wanted, "id"), "id").filter("maybe").select("id", "text")
-                  .mapInArrow(in_slices(_full_sets), "id bigint, shingles binary").join(wanted, "id", "left_semi"), "near-sets")
-    return (likely.join(sets, "id").join(sets.toDF("centre", "centre_shingles"), "centre")
-            .mapInArrow(in_slices(_near), "id bigint, centre bigint").toDF("a", "b"))
+    compared = may_hold(texts, key_filter(wanted, "id"), "id").filter("maybe").select("id", "text")
+    sets = stored(mapped(compared, _full_sets, "id bigint, shingles binary").join(wanted, "id", "left_semi"), "near-sets")
+    return mapped(likely.join(sets, "id").join(sets.toDF("centre", "centre_shingles"), "centre"),
+                  _near, "id bigint, centre bigint").toDF("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -164,8 +164,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     share an id are one document if their texts agree. A null id is linked with nothing and stays.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text_column).alias("text"))
-    sketches = stored(texts.mapInArrow(
-        in_slices(_sketched), "id bigint, n bigint, same binary, bands array<bigint>"), "near-sketches")
+    sketches = stored(mapped(
+        texts, _sketched, "id bigint, n bigint, same binary, bands array<bigint>"), "near-sketches")
     # Equal sets are linked whatever the threshold, so one document stands for all of them.
     sets = stored(sketches.filter("same is not null and id is not null").groupBy("same")
                   .agg(F.min("id").alias("first")), "near-same")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StringType
 
-from reviewlens.llm.common import whole_text
+from reviewlens.llm.common import small_batches, whole_text
 
 # Documents that train the scorer: at most about this many, chosen by a hash of their text. All
 # documents count when the heuristics are weighed.
@@ -152,6 +152,7 @@ def scored(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Equal texts score alike. The input's other columns, nulls and repeated rows stay as they are.
     """
+    small_batches(docs.sparkSession)
     weights = train_scorer(docs, text_column)
     return (docs.withColumn("quality_score", quality_score(whole_text(text_column), weights))
             .withColumn("kept", F.col("quality_score") >= GOOD))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reviewlens.llm.common import in_slices, key_filter, may_hold, stored, whole_text
+from reviewlens.llm.common import key_filter, mapped, may_hold, stored, whole_text
 
 WINDOW = 400
 _ANCHOR = WINDOW // 2
@@ -209,8 +209,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     text = F.encode(whole_text(text_column), "UTF-8")
     rows = docs.select(F.col(id_column).alias("id"), text.alias("data")).withColumn("key", F.xxhash64("id", "data"))
-    found = stored(rows.filter(F.octet_length("data") >= WINDOW).select("key", "data")
-                   .mapInArrow(in_slices(_stretched), _STRETCH), "repeat-stretches")
+    found = stored(mapped(rows.filter(F.octet_length("data") >= WINDOW).select("key", "data"),
+                          _stretched, _STRETCH), "repeat-stretches")
     anchors = stored(found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("times"), (F.min("string") == F.max("string")).alias("equal"))
         .filter("times > 1").drop("times"), "repeat-anchors")
@@ -222,11 +222,11 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "start", "windows")).alias("example")), "repeat-strings")
     wanted = stored(strings.groupBy("example.key").agg(F.collect_list(F.struct(
         "anchor", "string", "example.start", "example.windows")).alias("wanted")), "repeat-wanted")
-    examples = (may_hold(rows, key_filter(wanted, "key"), "key").filter("maybe").select("key", "data")
-                .join(wanted, "key").select("data", "wanted")
-                .mapInArrow(in_slices(_sliced), "anchor bigint, string bigint, data binary"))
-    compared = (examples.repartition("anchor").sortWithinPartitions("anchor", "string")
-                .mapInArrow(in_slices(_compared), "anchor bigint, string bigint, first bigint, after bigint"))
+    examples = mapped(may_hold(rows, key_filter(wanted, "key"), "key").filter("maybe").select("key", "data")
+                      .join(wanted, "key").select("data", "wanted"),
+                      _sliced, "anchor bigint, string bigint, data binary")
+    compared = mapped(examples.repartition("anchor").sortWithinPartitions("anchor", "string"),
+                      _compared, "anchor bigint, string bigint, first bigint, after bigint")
     once = strings.filter("times = 1").select("anchor", "string")
     partly = stored(compared.join(once, ["anchor", "string"]), "repeat-partly")
     often = strings.filter("times > 1").select("anchor", "string")
@@ -240,9 +240,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     flagged = may_hold(rows, key_filter(removed, "key"), "key")
     spans = "array<struct<start: bigint, stop: bigint>>"
     kind = dict(rows.dtypes)["id"]
-    cut = (flagged.filter("maybe").join(removed, "key", "left")
-           .select("id", "data", F.coalesce("found", F.array().cast("array<struct<first: bigint, after: bigint>>")).alias("found"))
-           .mapInArrow(in_slices(_cut), f"id {kind}, data binary, kept binary, spans {spans}"))
+    cut = mapped(flagged.filter("maybe").join(removed, "key", "left").select(
+        "id", "data", F.coalesce("found", F.array().cast("array<struct<first: bigint, after: bigint>>")).alias("found")),
+        _cut, f"id {kind}, data binary, kept binary, spans {spans}")
     whole = flagged.filter("not maybe").select("id", "data", F.col("data").alias("kept"), F.array().cast(spans).alias("spans"))
     return cut.unionByName(whole).withColumnRenamed("id", id_column)
 

@@ -23,8 +23,9 @@ from reviewlens.llm.encoding import PieceEncoder, pieces
 _WINDOW_DOUBLINGS = 5
 _MASK = np.uint32((1 << 10) - 1)
 _MIX = np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint32)
-# Chunks that a worker remembers, about 5 kB each; then it starts afresh.
-REMEMBERED_CHUNKS = 20_000
+# Chunks and pieces that a worker remembers, about 5 kB and 300 bytes each; then it starts afresh.
+REMEMBERED_CHUNKS = 4_000
+REMEMBERED_PIECES = 100_000
 _OPEN = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -65,9 +66,10 @@ def _ends(chunk: str) -> tuple[str, str | None, str]:
     return chunk[:first], chunk[first + 1:last] if last > first else None, chunk[last + 1:]
 
 
-def _encoded(tokenizer: str, texts_at_once: int = 128):
+def _encoded(tokenizer: str, texts_at_once: int = 32):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PieceEncoder(tokenizer)  # gone after the task, with all that it remembers
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; each thread would keep memory
+        known = PieceEncoder(tokenizer, REMEMBERED_PIECES)  # gone after the task, with all that it remembers
         remembered: dict[str, tuple[str, bytes | None, bytes, str]] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, texts_at_once):

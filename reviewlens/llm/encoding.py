@@ -48,7 +48,8 @@ def pieces(text: str, bare: bool = True) -> list[str]:
 class PieceEncoder:
     """Encodes as the tokenizer does, for tokenizers that split text at white space first."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -87,7 +88,7 @@ class PieceEncoder:
             gc.enable()
 
     def _learn(self, texts: Iterable[list[str]], decode: bool) -> None:
-        if len(self.ids) + len(self.decoded) > REMEMBERED:
+        if len(self.ids) + len(self.decoded) > self.remembered:
             self.ids.clear()
             self.decoded.clear()
         new = [piece for piece in set().union(*texts) if piece not in self.ids]

@@ -28,7 +28,7 @@ _LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(_BUCKETS), (_BUCK
 _LEAST_ESTIMATE = 0.55
 # Central documents of a band that the others are compared with.
 CENTRES = 4
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 100_000
 
 
 class _Hashes(dict):

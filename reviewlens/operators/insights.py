@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import review_month, utc_epoch_micros
-from reviewlens.functions.lists import clean_tokens
+from reviewlens.functions.lists import clean_tokens, raw_token_count
 from reviewlens.operators.categories import business_categories
+from reviewlens.operators.resampling import permutation_test, prepare_pool
+from reviewlens.session import materialize
 
 # Gains this close to the largest count as equal, and smaller ones as no change at all.
 GAIN_TOLERANCE = 1e-9
@@ -87,3 +89,33 @@ def review_facts(review: DataFrame, business: DataFrame, users: DataFrame) -> Da
     return latest.join(listed, "business_id", "left").join(authors, "user_id", "left").select(
         "review_id", "business_id", "user_id", "stars", "review_date", "listed_rating", "categories",
         F.array_contains("years", F.date_format("review_date", "yyyy")).alias("was_elite"))
+
+
+def user_gaps(review: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user with an elite list, how far their ratings lie from everyone else's of the same businesses.
+
+    ``group`` is 'a' for elite users and 'b' for others; businesses that nobody else rated don't count.
+    """
+    own = (review.filter("stars is not null").groupBy("business_id", "user_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total")))
+    everyone = own.groupBy("business_id").agg(F.sum("n").alias("n_all"), F.sum("total").alias("total_all"))
+    others = (F.col("total_all") - F.col("total")) / (F.col("n_all") - F.col("n"))
+    gaps = (own.join(everyone, "business_id").filter("n_all > n")
+            .groupBy("user_id").agg(F.avg(F.abs(F.col("total") / F.col("n") - others)).alias("value")))
+    cohorts = users.filter("elite is not null").select(
+        "user_id", F.when(raw_token_count("elite") > 1, "a").otherwise("b").alias("group"))
+    return gaps.join(cohorts, "user_id").select("group", "user_id", "value")
+
+
+def elite_trust_test(review: DataFrame, users: DataFrame, iterations: int = 1000, seed: int = 42) -> DataFrame:
+    """Permutation test of whether elite users agree better with everyone else than other users do."""
+    gaps = materialize(user_gaps(review, users), expensive=True)
+    prepared = prepare_pool(gaps, [], "user_id", iterations)
+    test = permutation_test(prepared, iterations, seed).select("n", "p_value")
+    elite, value = F.col("group") == "a", F.col("value")
+    sizes = gaps.agg(
+        F.count_if(elite).alias("n_elite"), F.count_if(~elite).alias("n_other"),
+        F.avg(F.when(elite, value)).alias("elite_gap"), F.avg(F.when(~elite, value)).alias("other_gap"))
+    return sizes.join(test, F.col("n_elite") == F.col("n"), "left").select(
+        "n_elite", "n_other", "elite_gap", "other_gap",
+        F.abs(F.col("elite_gap") - F.col("other_gap")).alias("observed"), "p_value")

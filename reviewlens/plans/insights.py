@@ -21,6 +21,11 @@ def category_praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFr
                                               read_table(spark, data_dir, "business"))
 
 
+def elite_trust_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether elite users' ratings agree better with everyone else's than other users' do."""
+    return ops.elite_trust_test(read_table(spark, data_dir, "review"), read_table(spark, data_dir, "users"))
+
+
 def review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis-ready review table, written to the shared working folder and read back."""
     review = scan_format(spark, table_path(data_dir, "review"), "parquet",

@@ -127,6 +127,21 @@ def test_category_counts_follow_current_versions(spark, odd):
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def test_ratings_over_several_batches_follow_edits_and_survive_a_restart(spark, odd):
+    feed = read_table(spark, odd, "review_feed")
+    base = tempfile.mkdtemp(prefix="batches-test-")
+    # Each part arrives after the stream has stopped, so edits meet versions kept from earlier batches.
+    for part in range(3):
+        feed.filter(F.pmod("line_no", F.lit(3)) == part).coalesce(1).write.parquet(f"{base}/src/part{part}")
+        aggregated = aggregates.business_rating_changes(aggregates.version_changes(
+            ingest.read_feed_stream(spark, f"{base}/src", max_files_per_trigger=1, recursive=True)))
+        ingest.run_to_end([aggregates.start_changelog(aggregated, f"{base}/log", f"{base}/cp")])
+    assert spark.read.parquet(f"{base}/log").select("batch_id").distinct().count() >= 3
+    expected = current_records(valid_records(feed)).groupBy("business_id").agg(
+        F.count("*").alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("mean_stars"))
+    assert rows_of(aggregates.final_business_ratings(spark, f"{base}/log").collect()) == rows_of(expected.collect())
+
+
 def test_aggregates_over_a_feed_without_files_are_empty(spark):
     base = tempfile.mkdtemp(prefix="empty-feed-")
     os.makedirs(f"{base}/src")

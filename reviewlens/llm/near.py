@@ -2,8 +2,9 @@
 
 A register keeps the leading-zero count and the first mantissa bits of the least shingle hash in
 its bucket, 16 bits in all. Four registers side by side are one band; documents that share a band
-are candidates. Of a band's documents, only the most central few are compared with the others, so
-a very large group costs no more per document than a small one.
+are candidates. Of a band's documents, the most central few are compared with the others, so a very
+large group costs no more per document than a small one; what they leave open goes on into finer
+groups that share more bands.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ _LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(_BUCKETS), (_BUCK
 _LEAST_ESTIMATE = 0.55
 # Central documents of a band that the others are compared with.
 CENTRES = 4
+# Finer buckets that a document goes on to from one that its centres don't settle.
+FINER_BANDS = 4
+# Levels of buckets; after the last, documents far from every centre of all their buckets stay apart.
+LEVELS = 2
 _REMEMBERED_WORDS = 100_000
 
 
@@ -129,24 +134,15 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select(F.col("a").alias("id"), F.col("label").alias("component"))
 
 
-def near_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Confirmed links (``a``, ``b``) between sketched documents, one for each distinct set."""
-    bands = sketches.select("id", F.posexplode("bands").alias("band", "key"))
-    shared = stored(bands.groupBy("band", "key").count().filter("count > 1"), "near-bands")
-    members = stored(bands.join(shared, ["band", "key"]), "near-members")
-    # Central documents are those that share most bands with most others.
-    central = members.groupBy("id").agg(F.sum("count").alias("weight"))
-    centres = stored(
-        members.join(central, "id").groupBy("band", "key", F.pmod(F.xxhash64("id"), F.lit(CENTRES)).alias("part"))
-        .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
-        .groupBy("band", "key").agg(F.collect_list(-F.col("top.id")).alias("centres")), "near-centres")
+def confirmed_links(texts: DataFrame, known: DataFrame, members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between members of a bucket and its centres, unless a component has both already."""
     pairs = (members.join(centres, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
              .filter("id != centre").select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre"))
              .distinct())
-    known = sketches.select("id", "n", "bands")
-    of_centre = known.toDF("centre", "centre_n", "centre_bands")
-    likely = stored(mapped(stored(pairs, "near-pairs").join(known, "id").join(of_centre, "centre"),
-                           _likely, "id bigint, centre bigint"), "near-likely")
+    of_centre = known.toDF("centre", "centre_n", "centre_bands", "centre_component")
+    open_pairs = (stored(pairs, "near-pairs").join(known, "id").join(of_centre, "centre")
+                  .filter("component != centre_component").drop("component", "centre_component"))
+    likely = stored(mapped(open_pairs, _likely, "id bigint, centre bigint"), "near-likely")
 
     wanted = stored(likely.select("id").union(likely.select("centre")).distinct(), "near-wanted")
     compared = may_hold(texts, key_filter(wanted, "id"), "id").filter("maybe").select("id", "text")
@@ -155,6 +151,48 @@ def near_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
                   _near, "id bigint, centre bigint").toDF("a", "b")
 
 
+def near_components(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the sketched documents that have links, one for each distinct set.
+
+    Documents that share a band are a bucket. All of them are compared with its centres; what is
+    left is settled if it lies in one component. Otherwise it goes on into finer buckets, whose
+    keys take in one more band and which have centres of their own, ``LEVELS`` times in all.
+    """
+    # Sets of one or two shingles are near equal sets only, and those are one document here.
+    sketches = stored(sketches.filter("n > 2").select("id", "n", "bands"), "near-distinct")
+    known = sketches.withColumn("component", F.col("id"))
+    buckets = sketches.select("id", F.posexplode("bands").alias("band", "key"))
+    links = None
+    for level in range(LEVELS):
+        shared = stored(buckets.groupBy("band", "key").count().filter("count > 1"), "near-bands")
+        members = stored(buckets.join(shared, ["band", "key"]), "near-members")
+        # Central documents are those that share most buckets with most others.
+        central = members.groupBy("id").agg(F.sum("count").alias("weight"))
+        part = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(CENTRES))
+        centres = stored(
+            members.join(central, "id").groupBy("band", "key", part.alias("part"))
+            .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+            .groupBy("band", "key").agg(F.collect_list(-F.col("top.id")).alias("centres")), "near-centres")
+        found = stored(confirmed_links(texts, known, members, centres), "near-found")
+        links = found if links is None else links.union(found)
+        linked = components(links)
+        if level == LEVELS - 1:
+            break
+
+        known = sketches.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        others = (members.join(centres, ["band", "key"]).filter(~F.array_contains("centres", F.col("id")))
+                  .select("id", "band", "key"))
+        apart = (others.join(known.select("id", "component"), "id").groupBy("band", "key")
+                 .agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most"))
+        left = stored(others.join(apart.select("band", "key"), ["band", "key"]), "near-left")
+        if left.isEmpty():
+            break
+        finer = F.transform(F.sequence(F.lit(1), F.lit(FINER_BANDS)), lambda k: (F.col("band") + k) % F.size("bands"))
+        buckets = (left.join(sketches.select("id", "bands"), "id").select("id", "key", "bands", F.explode(finer).alias("band"))
+                   .select("id", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key")))
+    return linked
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -169,9 +207,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Equal sets are linked whatever the threshold, so one document stands for all of them.
     sets = stored(sketches.filter("same is not null and id is not null").groupBy("same")
                   .agg(F.min("id").alias("first")), "near-same")
-    links = near_links(texts, sketches.join(sets.select(F.col("first").alias("id"), "same"), ["id", "same"])
-                       .dropDuplicates(["id"]))
-    found = stored(sets.join(components(links).withColumnRenamed("id", "first"), "first", "left")
+    linked = near_components(texts, sketches.join(sets.select(F.col("first").alias("id"), "same"), ["id", "same"])
+                             .dropDuplicates(["id"]))
+    found = stored(sets.join(linked.withColumnRenamed("id", "first"), "first", "left")
                    .select("same", F.coalesce("component", "first").alias("component_id")), "near-components")
     return sketches.select("id", "n", "same").join(found, "same", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),

@@ -36,3 +36,15 @@ def test_groups_match_brute_force(spark, rows):
 
 def test_empty_table(spark, rows):
     assert near_duplicates(rows([])).count() == 0
+
+
+def test_pairs_inside_a_crowd_that_shares_a_passage(spark, rows):
+    # Made-up texts: all share a long passage, and only each pair is near otherwise.
+    rng = random.Random(3)
+    passage = [f"p{k}" for k in range(120)]
+    texts = []
+    for pair in range(1500):
+        own = [f"w{pair}x{k}" for k in range(80)]
+        texts += [" ".join(passage + own), " ".join(passage + own[:-12] + [f"e{rng.random()}" for _ in range(12)])]
+    found = near_duplicates(rows(enumerate(texts))).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}

@@ -1,9 +1,8 @@
 """Data quality: orphans, reconciliations, latest versions and validation.
 
 Existence checks first find the missing ids with an anti join of distinct ids
-(narrow rows, skew-safe), then join review rows only to that set; adaptive
-execution broadcasts it when its runtime size is small and otherwise splits
-skewed partitions of the review side.
+(narrow rows, skew-safe), then join the ids of reviews to that set. Whole
+review rows, text included, are never shuffled on a business or user id.
 """
 
 from __future__ import annotations
@@ -22,31 +21,30 @@ def missing_keys(referenced: DataFrame, listed: DataFrame, key: str, flag: str)
     ``flag`` set to true.
 
     Both sides are reduced to distinct ids first (combined map-side, so a hot
-    id is one partial row per task); the result is usually small, so joining
-    it back to full rows lets adaptive execution broadcast it instead of
-    shuffling every row on the hot key.
+    id is one partial row per task).
     """
     return (referenced.select(key).distinct()
             .join(listed.select(key).distinct(), key, "left_anti")
             .withColumn(flag, F.lit(True)))
 
 
-def _flag_missing(rows: DataFrame, review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
-    """Adds missing_business and missing_user (true or false) to review rows."""
-    mb = missing_keys(review, business, "business_id", "_mb")
-    mu = missing_keys(review, users, "user_id", "_mu")
-    return (rows.join(mb, "business_id", "left").join(mu, "user_id", "left")
-            .withColumn("missing_business", F.coalesce("_mb", F.lit(False)))
-            .withColumn("missing_user", F.coalesce("_mu", F.lit(False)))
-            .drop("_mb", "_mu"))
+def orphan_references(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct (review_id, business_id, user_id) whose business or user is
+    missing, with missing_business and missing_user (true or false).
+
+    Only these three columns are ever shuffled on a business or user id.
+    """
+    ids = review.select("review_id", "business_id", "user_id").distinct()
+    found = (ids.join(missing_keys(review, business, "business_id", "missing_business"), "business_id")
+             .unionByName(ids.join(missing_keys(review, users, "user_id", "missing_user"), "user_id"),
+                          allowMissingColumns=True))
+    return found.groupBy("review_id", "business_id", "user_id").agg(
+        *[F.coalesce(F.max(flag), F.lit(False)).alias(flag) for flag in ("missing_business", "missing_user")])
 
 
 def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Review ids with a row pointing at a missing business or user."""
-    rows = review.select("review_id", "business_id", "user_id").distinct()
-    checked = (_flag_missing(rows, review, business, users)
-               .filter(F.col("missing_business") | F.col("missing_user")))
-    agg = checked.groupBy("review_id").agg(
+    agg = orphan_references(review, business, users).groupBy("review_id").agg(
         F.min(F.struct("business_id", "user_id")).alias("ids"),
         F.max("missing_business").alias("missing_business"),
         F.max("missing_user").alias("missing_user"))
@@ -103,9 +101,10 @@ def review_checks(review: DataFrame, business: DataFrame, users: DataFrame) -> D
     each group of identical rows, all but the first copy fail.
     """
     counted = review.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    # Joins see each distinct row once, and only against the (usually small)
-    # sets of missing ids; copies are expanded afterwards, inside each task.
-    checked = _flag_missing(counted, review, business, users)
+    # The join sees each distinct row once, on three ids together, so no hot id
+    # gathers rows; copies are expanded afterwards, inside each task.
+    checked = counted.join(orphan_references(review, business, users),
+                           ["review_id", "business_id", "user_id"], "left")
     joined = checked.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     stars = F.col("stars")
     reasons = F.filter(F.array(

@@ -110,12 +110,12 @@ def test_full_join_reuses_the_aggregation_partitioning(spark, sf0001):
         assert plan.count("Exchange hashpartitioning") == 2
 
 
-def _single_partition_inputs(plan: str) -> list[str]:
-    """The subtree text under every single-partition exchange of a plan."""
+def _exchange_inputs(plan: str, kind: str) -> list[str]:
+    """The subtree text under every exchange of one kind in a plan."""
     lines = plan.splitlines()
     out = []
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" not in line or "ReusedExchange" in line:
+        if f"Exchange {kind}" not in line or "ReusedExchange" in line:
             continue
         depth = len(line) - len(line.lstrip(" :+-"))
         sub = []
@@ -135,5 +135,21 @@ def test_no_single_partition_step_over_unaggregated_rows(spark, sf0001):
     for name, job in sorted(jobs().items()):
         if job.__module__.endswith(".feed"):
             continue
-        for sub in _single_partition_inputs(_plan(job(spark, sf0001))):
+        for sub in _exchange_inputs(_plan(job(spark, sf0001)), "SinglePartition"):
             assert any(r in sub for r in reduced), (name, sub[:400])
+
+
+def test_validation_never_shuffles_texts_on_a_hot_id(spark, sf0001):
+    from reviewlens.operators.quality import review_checks
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = _plan(review_checks(*[read_table(spark, sf0001, t) for t in ("review", "business", "users")]))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for key in ("business_id", "user_id"):
+        moved = _exchange_inputs(plan, f"hashpartitioning({key}#")
+        assert moved and not any("text#" in sub for sub in moved)

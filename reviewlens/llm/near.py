@@ -2,9 +2,9 @@
 
 A register keeps the leading-zero count and the first mantissa bits of the least shingle hash in
 its bucket, 16 bits in all. Four registers side by side are one band; documents that share a band
-are candidates. Of a band's documents, the most central few are compared with the others, so a very
-large group costs no more per document than a small one; what they leave open goes on into finer
-groups that share more bands.
+are candidates. Of a band's documents, the most central few are compared with the others, which
+settles most large groups at a small cost per document. The documents of the other groups are joined
+on their rarest shingles: two sets that are near have at least one of those in common.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ _LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(_BUCKETS), (_BUCK
 _LEAST_ESTIMATE = 0.55
 # Central documents of a band that the others are compared with.
 CENTRES = 4
-# Finer buckets that a document goes on to from one that its centres don't settle.
-FINER_BANDS = 4
-# Levels of buckets; after the last, documents far from every centre of all their buckets stay apart.
-LEVELS = 2
+# Shingles are told rare from common by how often the shingles with the same first bits occur.
+_COMMON_BITS = 22
+# A rare shingle in more documents than this is joined together with a second one.
+CROWDED = 100
 _REMEMBERED_WORDS = 100_000
 
 
@@ -134,63 +134,140 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select(F.col("a").alias("id"), F.col("label").alias("component"))
 
 
-def confirmed_links(texts: DataFrame, known: DataFrame, members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between members of a bucket and its centres, unless a component has both already."""
-    pairs = (members.join(centres, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
-             .filter("id != centre").select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre"))
-             .distinct())
+def confirmed_links(texts: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) among pairs (``id``, ``centre``), unless a component has both already."""
     of_centre = known.toDF("centre", "centre_n", "centre_bands", "centre_component")
     open_pairs = (stored(pairs, "near-pairs").join(known, "id").join(of_centre, "centre")
                   .filter("component != centre_component").drop("component", "centre_component"))
     likely = stored(mapped(open_pairs, _likely, "id bigint, centre bigint"), "near-likely")
 
     wanted = stored(likely.select("id").union(likely.select("centre")).distinct(), "near-wanted")
-    compared = may_hold(texts, key_filter(wanted, "id"), "id").filter("maybe").select("id", "text")
-    sets = stored(mapped(compared, _full_sets, "id bigint, shingles binary").join(wanted, "id", "left_semi"), "near-sets")
+    sets = stored(full_sets(texts, wanted), "near-sets")
     return mapped(likely.join(sets, "id").join(sets.toDF("centre", "centre_shingles"), "centre"),
                   _near, "id bigint, centre bigint").toDF("a", "b")
 
 
+def full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the wanted documents."""
+    compared = may_hold(texts, key_filter(wanted, "id"), "id").filter("maybe").select("id", "text")
+    return mapped(compared, _full_sets, "id bigint, shingles binary").join(wanted, "id", "left_semi")
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - _COMMON_BITS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            found = np.unique(_slots(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["slot", "count"])
+
+
+def commonness(sets: DataFrame) -> np.ndarray:
+    """By the first bits of a shingle: 0 if it is in one set at most, and more the more sets may have it."""
+    counts = (mapped(sets.select("shingles"), _slot_counts, "slot bigint, count bigint").groupBy("slot")
+              .agg(F.sum("count").alias("count")).filter("count > 1").toArrow())
+    found = np.zeros(1 << _COMMON_BITS, np.uint8)
+    found[np.asarray(counts["slot"])] = np.log2(np.asarray(counts["count"])).astype(np.uint8)
+    return found
+
+
+def _rarest(common: np.ndarray, seconds: bool):
+    """Work that lists the shingles by which a near set must be found, with the most that both can share.
+
+    Shingles stand in one order for all sets, the rare ones first. If a shingle is the first that two
+    sets share, they share no more than what follows it, so only the first quarter can be that one.
+    With ``seconds``, the keys are pairs of a crowded first shingle and the second that is shared.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, most, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+            for row, data in enumerate(batch["shingles"]):
+                shingles = np.frombuffer(data.as_py(), np.uint64)
+                n, rank = len(shingles), common[_slots(shingles)]
+                order = np.lexsort((shingles, rank))[:n - -(-NEAR_PERCENT * n // 100) + 1 + seconds]
+                places = np.flatnonzero(rank[order])  # others are in no other set
+                shared = shingles[order[places]]
+                before = len(keys)
+                if seconds:
+                    crowded = np.asarray(batch["crowded"][row].values).view(np.uint64)
+                    for k in np.flatnonzero(np.isin(shared, crowded)):
+                        keys.append((shared[k] ^ (shared[k + 1:] >> np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15))
+                        most.append(n - places[k + 1:] + 1)
+                else:
+                    keys.append(shared)
+                    most.append(n - places)
+                sizes.append(sum(map(len, keys[before:])))
+            columns = [np.repeat(np.asarray(batch[c]), sizes) for c in ("id", "n", "component")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (np.concatenate(keys).view(np.int64), *columns, np.concatenate(most))],
+                ["key", "id", "n", "component", "most"])
+
+    return work
+
+
+def pairs_by_rare_shingles(texts: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All pairs (``id``, ``centre``) of wanted documents that may be near and aren't in one component yet."""
+    sets = stored(full_sets(texts, wanted).dropDuplicates(["id"]).join(known.select("id", "n", "component"), "id"), "near-open")
+    common = commonness(sets)
+    kind = "key bigint, id bigint, n bigint, component bigint, most bigint"
+    share = lambda most, sizes: f"{100 + NEAR_PERCENT} * {most} >= {NEAR_PERCENT} * ({sizes})"
+
+    def useful(keys: DataFrame) -> DataFrame:
+        """Keys with documents of several components, of which one at least may be near an equally large one."""
+        return stored(keys.groupBy("key").agg(
+            F.count(F.lit(1)).alias("times"), F.min("component").alias("least"), F.max("component").alias("last"),
+            F.max(F.expr(share("most", "n + n"))).alias("any")).filter("least < last and any").select("key", "times"), "near-keys")
+
+    def joined(keys: DataFrame) -> DataFrame:
+        a, b = keys.alias("a"), keys.alias("b")
+        return a.join(b, F.expr("a.key = b.key and a.id < b.id and a.component != b.component and "
+                                + share("least(a.most, b.most)", "a.n + b.n"))).select("a.id", F.col("b.id").alias("centre"))
+
+    firsts = stored(mapped(sets, _rarest(common, False), kind), "near-rarest")
+    firsts = stored(firsts.join(useful(firsts), "key"), "near-firsts")
+    crowded = stored(firsts.filter(F.col("times") > CROWDED).groupBy("id").agg(F.collect_list("key").alias("crowded")), "near-crowded")
+    seconds = stored(mapped(sets.join(crowded, "id"), _rarest(common, True), kind), "near-seconds")
+    return (joined(firsts.filter(F.col("times") <= CROWDED).drop("times"))
+            .union(joined(seconds.join(useful(seconds).select("key"), "key"))).distinct())
+
+
 def near_components(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """``id`` and ``component`` of the sketched documents that have links, one for each distinct set.
 
     Documents that share a band are a bucket. All of them are compared with its centres; what is
-    left is settled if it lies in one component. Otherwise it goes on into finer buckets, whose
-    keys take in one more band and which have centres of their own, ``LEVELS`` times in all.
+    left is settled if it lies in one component. The documents of all other buckets are joined on
+    their rarest shingles, which misses no link.
     """
     # Sets of one or two shingles are near equal sets only, and those are one document here.
     sketches = stored(sketches.filter("n > 2").select("id", "n", "bands"), "near-distinct")
-    known = sketches.withColumn("component", F.col("id"))
     buckets = sketches.select("id", F.posexplode("bands").alias("band", "key"))
-    links = None
-    for level in range(LEVELS):
-        shared = stored(buckets.groupBy("band", "key").count().filter("count > 1"), "near-bands")
-        members = stored(buckets.join(shared, ["band", "key"]), "near-members")
-        # Central documents are those that share most buckets with most others.
-        central = members.groupBy("id").agg(F.sum("count").alias("weight"))
-        part = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(CENTRES))
-        centres = stored(
-            members.join(central, "id").groupBy("band", "key", part.alias("part"))
-            .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
-            .groupBy("band", "key").agg(F.collect_list(-F.col("top.id")).alias("centres")), "near-centres")
-        found = stored(confirmed_links(texts, known, members, centres), "near-found")
-        links = found if links is None else links.union(found)
-        linked = components(links)
-        if level == LEVELS - 1:
-            break
-
-        known = sketches.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        others = (members.join(centres, ["band", "key"]).filter(~F.array_contains("centres", F.col("id")))
-                  .select("id", "band", "key"))
-        apart = (others.join(known.select("id", "component"), "id").groupBy("band", "key")
-                 .agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most"))
-        left = stored(others.join(apart.select("band", "key"), ["band", "key"]), "near-left")
-        if left.isEmpty():
-            break
-        finer = F.transform(F.sequence(F.lit(1), F.lit(FINER_BANDS)), lambda k: (F.col("band") + k) % F.size("bands"))
-        buckets = (left.join(sketches.select("id", "bands"), "id").select("id", "key", "bands", F.explode(finer).alias("band"))
-                   .select("id", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key")))
-    return linked
+    shared = stored(buckets.groupBy("band", "key").count().filter("count > 1"), "near-bands")
+    members = stored(buckets.join(shared, ["band", "key"]), "near-members")
+    # Central documents are those that share most buckets with most others.
+    central = members.groupBy("id").agg(F.sum("count").alias("weight"))
+    part = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(CENTRES))
+    centres = stored(
+        members.join(central, "id").groupBy("band", "key", part.alias("part"))
+        .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+        .groupBy("band", "key").agg(F.collect_list(-F.col("top.id")).alias("centres")), "near-centres")
+    pairs = (members.join(centres, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
+             .filter("id != centre").select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre"))
+             .distinct())
+    links = stored(confirmed_links(texts, sketches.withColumn("component", F.col("id")), pairs), "near-found")
+    linked = components(links)
+
+    known = stored(sketches.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")), "near-known")
+    others = (members.join(centres, ["band", "key"]).filter(~F.array_contains("centres", F.col("id")))
+              .select("id", "band", "key"))
+    apart = (others.join(known.select("id", "component"), "id").groupBy("band", "key")
+             .agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most"))
+    left = stored(others.join(apart.select("band", "key"), ["band", "key"]).select("id").distinct(), "near-left")
+    if left.isEmpty():
+        return linked
+    found = stored(confirmed_links(texts, known, pairs_by_rare_shingles(texts, known, left)), "near-found")
+    return linked if found.isEmpty() else components(links.union(found))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -48,3 +48,15 @@ def test_pairs_inside_a_crowd_that_shares_a_passage(spark, rows):
         texts += [" ".join(passage + own), " ".join(passage + own[:-12] + [f"e{rng.random()}" for _ in range(12)])]
     found = near_duplicates(rows(enumerate(texts))).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_weak_pairs_inside_a_crowd_that_shares_most_of_its_text(spark, rows):
+    # Made-up texts: 85% is shared by all, which makes them 0.74 alike; only pairs are 0.76 to 0.80 alike.
+    rng = random.Random(5)
+    passage = [f"p{k}" for k in range(170)]
+    texts = []
+    for pair in range(1500):
+        own, edited = [f"w{pair}x{k}" for k in range(30)], rng.randint(22, 26)
+        texts += [" ".join(passage + own), " ".join(passage + own[:-edited] + [f"e{pair}x{k}" for k in range(edited)])]
+    found = near_duplicates(rows(enumerate(texts))).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}

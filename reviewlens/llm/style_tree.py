@@ -98,29 +98,31 @@ class _Page(HTMLParser):
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Nodes of pages whose markup doesn't say what they are: layout and text as hashes."""
+    """Nodes of pages whose markup doesn't say what they are: page, layout and text as hashes."""
     for batch in batches:
         found = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page = _Page(html)
+            page, whole = _Page(html), xxhash.xxh3_64_intdigest(html) >> 1
             texts: dict[str, list[str]] = {}
             for path, verdict, text in page.texts():
                 if verdict == 0:
                     texts.setdefault(path, []).append(text)
             for path in texts:
-                found.append((host, path, xxhash.xxh3_64_intdigest(" ".join(page.layouts.get(path, []))) >> 1,
+                found.append((host, path, whole, xxhash.xxh3_64_intdigest(" ".join(page.layouts.get(path, []))) >> 1,
                               xxhash.xxh3_64_intdigest("\n".join(texts[path])) >> 1))
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(
-            (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["host", "path", "layout", "content"])
+            (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "path", "page", "layout", "content"])
 
 
 def importance(pages: DataFrame) -> DataFrame:
-    """Per ``host`` and ``path`` of its style tree: ``pages`` that have it and its ``importance``.
+    """Per ``host`` and ``path`` of its style tree: different ``pages`` that have it and its ``importance``.
 
+    Copies of a page count once, as they say nothing about what other pages have in common.
     Importance is the greater of the entropies of layout and text, as a share of the greatest that
     so many pages can have.
     """
-    nodes = stored(pages.mapInArrow(_nodes, "host string, path string, layout bigint, content bigint"), "style-nodes")
+    nodes = stored(pages.mapInArrow(
+        _nodes, "host string, path string, page bigint, layout bigint, content bigint").distinct(), "style-nodes")
 
     def entropy(column: str) -> DataFrame:
         counts = nodes.groupBy("host", "path", column).count()

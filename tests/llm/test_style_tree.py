@@ -26,5 +26,14 @@ def test_what_all_pages_of_a_site_share_is_template(spark):
     assert found[99] == "Welcome story 0 shared licence"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # made-up pages without telling markup
+    page = "<body><div class=x><p>{}</p></div></body>"
+    copies = [(i, f"https://copies.example.com/{i}", page.format("one story"), "h") for i in range(6)]
+    mixed = [(10 + i, f"https://mixed.example.com/{i}", page.format(f"story {max(i, 30)}"), "h") for i in range(36)]
+    found = texts(spark, copies + mixed)
+    assert found == {**{i: "one story" for i in range(6)}, **{10 + i: f"story {max(i, 30)}" for i in range(36)}}
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == {}

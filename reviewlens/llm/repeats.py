@@ -2,7 +2,8 @@
 
 Every window of so many bytes is filed under its anchor, the least hash of a half-length string
 inside it, so equal windows meet under one anchor wherever they stand. Neighbouring windows with the
-same anchor form one stretch. Where all stretches of an anchor are equal, nothing more needs to be
+same anchor form one stretch. An anchor with very many different stretches is split by a longer
+string inside each window, and at last by the whole window. Where all stretches of an anchor are equal, nothing more needs to be
 compared. The others are compared by suffix order: each shard of stretches is put in Burrows-Wheeler
 order by itself, and the orders are merged by refining how they interleave, one symbol further in
 each round. Suffixes that still lie in one block after the last round share a whole window.
@@ -20,6 +21,9 @@ from reviewlens.llm.common import key_filter, mapped, may_hold, stored, whole_te
 
 WINDOW = 400
 _ANCHOR = WINDOW // 2
+# An anchor with more different stretches than this is split by anchors of these lengths, one after another.
+CROWDED = 1000
+_LONGER_ANCHORS = (WINDOW * 3 // 4, WINDOW)
 # Symbols of the suffix order are strings of this many bytes; a window is ten of them.
 _SYMBOL = WINDOW // 10
 _SHARD_BYTES, _MERGED_BYTES = 1 << 18, 1 << 20
@@ -60,11 +64,11 @@ def _hashes(sums: np.ndarray, length: int) -> np.ndarray:
     return _mixed((sums[length:] - sums[:n]) * _Powers.to(n)[1])
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, length: int = _ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, string hash, start and number of windows of each stretch of at least a window of bytes."""
     sums = _sums(data)
-    grams = _hashes(sums, _ANCHOR)
-    span, n = WINDOW - _ANCHOR + 1, len(data) - WINDOW + 1
+    grams = _hashes(sums, length)
+    span, n = WINDOW - length + 1, len(data) - WINDOW + 1
     # the leftmost of equal hashes wins, so stretches stay short in text that repeats itself
     places = np.arange(len(grams), dtype=np.uint64)
     keyed = (grams & ~np.uint64(0xFFFFFF)) | places
@@ -94,6 +98,25 @@ def _stretched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["key", "anchor", "string", "start", "windows"])
 
 
+def _split(length: int):
+    """Work that divides the wanted stretches of each text by anchors of ``length`` bytes."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for key, text, wanted in zip(batch["key"].to_pylist(), batch["data"], batch["wanted"].to_pylist()):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                for s in wanted:
+                    anchors, strings, starts, windows = stretches(
+                        data[s["start"]:s["start"] + s["windows"] + WINDOW - 1], length)
+                    found.append((np.full(len(starts), key), anchors.view(np.int64), strings.view(np.int64),
+                                  starts + s["start"], windows.astype(np.int32)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                                 ["key", "anchor", "string", "start", "windows"])
+
+    return work
+
+
 def merged_blocks(shards: list[np.ndarray]) -> list[np.ndarray]:
     """For each place of each shard, a number for the block of places whose windows are equal.
 
@@ -201,6 +224,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "data", "kept", "spans"])
 
 
+def _shared(found: DataFrame) -> DataFrame:
+    """Stretches whose anchor occurs again, with ``times`` it does and whether all its strings are ``equal``."""
+    anchors = stored(found.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("times"), (F.min("string") == F.max("string")).alias("equal"))
+        .filter("times > 1"), "repeat-anchors")
+    return stored(found.join(anchors, "anchor"), "repeat-shared")
+
+
+def shared_stretches(rows: DataFrame) -> DataFrame:
+    """Stretches of ``rows`` (``key``, ``data``) that may repeat; no anchor has too many different ones for a task."""
+    rows = rows.filter(F.octet_length("data") >= WINDOW).select("key", "data")
+    shared = _shared(stored(mapped(rows, _stretched, _STRETCH), "repeat-stretches"))
+    for length in _LONGER_ANCHORS:
+        crowded = stored(shared.filter((F.col("times") > CROWDED) & ~F.col("equal")).select("anchor", "string").distinct()
+                         .groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "repeat-crowded")
+        if crowded.isEmpty():
+            break
+        wanted = stored(shared.join(crowded, "anchor", "left_semi").groupBy("key")
+                        .agg(F.collect_set(F.struct("start", "windows")).alias("wanted")), "repeat-split")
+        texts = may_hold(rows, key_filter(wanted, "key"), "key").filter("maybe").select("key", "data").join(wanted, "key")
+        finer = stored(mapped(texts, _split(length), _STRETCH), "repeat-stretches")
+        shared = shared.join(crowded, "anchor", "left_anti").unionByName(_shared(finer))
+    return shared
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document its id, UTF-8 ``data``, the bytes ``kept`` and the removed ``spans``.
 
@@ -209,12 +257,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     text = F.encode(whole_text(text_column), "UTF-8")
     rows = docs.select(F.col(id_column).alias("id"), text.alias("data")).withColumn("key", F.xxhash64("id", "data"))
-    found = stored(mapped(rows.filter(F.octet_length("data") >= WINDOW).select("key", "data"),
-                          _stretched, _STRETCH), "repeat-stretches")
-    anchors = stored(found.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("times"), (F.min("string") == F.max("string")).alias("equal"))
-        .filter("times > 1").drop("times"), "repeat-anchors")
-    shared = stored(found.join(anchors, "anchor"), "repeat-shared")
+    shared = shared_stretches(rows).drop("times")
 
     # One example of each string is enough; one that occurs twice is repeated as a whole.
     differing = shared.filter("not equal")

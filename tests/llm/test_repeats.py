@@ -3,7 +3,9 @@ from collections import Counter
 
 import pytest
 
-from reviewlens.llm.repeats import WINDOW, repeated_windows, without_repeats
+from pyspark.sql import functions as F
+
+from reviewlens.llm.repeats import WINDOW, repeated_windows, shared_stretches, without_repeats
 
 
 def brute_force(texts):
@@ -48,6 +50,16 @@ def test_merged_shards_find_what_one_shard_finds(monkeypatch):
     assert [f.tolist() for f in repeated_windows(strings)] == one
 
 
+def test_crowded_anchors_are_split(spark, rows, monkeypatch):
+    monkeypatch.setattr("reviewlens.llm.repeats.CROWDED", 5)
+    texts = made_up_texts()
+    found = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(rows(texts)).collect()}
+    assert found == brute_force(texts)
+    data = rows(texts).select(F.col("doc_id").alias("key"), F.encode("text", "UTF-8").alias("data"))
+    groups = shared_stretches(data).filter("not equal").groupBy("anchor").agg(F.countDistinct("string").alias("n"))
+    assert groups.agg(F.max("n")).first()[0] <= 5
+
+
 @pytest.mark.parametrize("texts", [[], [(1, "short"), (None, None)]])
 def test_nothing_to_remove(spark, rows, texts):
     assert [len(r["spans"]) for r in without_repeats(rows(texts)).collect()] == [0] * len(texts)

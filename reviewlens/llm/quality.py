@@ -64,6 +64,12 @@ def _votes(text: str) -> str:
     return "".join(vote(shares, words) for vote in HEURISTICS.values())
 
 
+def variety(words: list[str], window: int = 200) -> float:
+    """Share of different words, as the mean over windows that cover the whole text, so length doesn't count."""
+    starts = [*range(0, len(words) - window, window), max(len(words) - window, 0)]
+    return float(np.mean([len(set(words[a:a + window])) / len(words[a:a + window]) for a in starts]))
+
+
 def _features(text: str) -> np.ndarray:
     """Hashed counts of three-byte shapes and of how words follow each other, to unit length."""
     kinds, words = _kinds(text), text.split()
@@ -72,7 +78,7 @@ def _features(text: str) -> np.ndarray:
     found = np.sqrt(found / max(len(kinds), 1))
     if words:
         found[-2] = sum(a == b for a, b in zip(words, words[1:])) / len(words)
-        found[-1] = len(set(words[:200])) / len(words[:200])
+        found[-1] = variety(words)
     return found.astype(np.float32)
 
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from reviewlens.llm.quality import posteriors, scored
+from reviewlens.llm.quality import _features, posteriors, scored
 
 
 def made_up(kind, rng):
@@ -39,6 +39,12 @@ def test_scorer_separates_made_up_junk_from_prose(spark):
     assert sum(r["kept"] == r["good"] for r in found) / len(found) > 0.98
 
 
+def test_repeated_phrases_late_in_a_text_lower_its_variety():
+    start = " ".join(f"word{k}" for k in range(200))
+    assert _features(start)[-1] == 1
+    assert _features(start + " the same few words again" * 160)[-1] < 0.3
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
 def test_nothing_to_learn_from(spark, rows, texts):
     assert [r["kept"] for r in scored(rows(texts)).collect()] == [False] * len(texts)

@@ -17,8 +17,8 @@ from pyspark.sql.types import BinaryType, DoubleType, StringType
 
 from reviewlens.llm.common import small_batches, whole_text
 
-# Documents that train the scorer: at most about this many, chosen by a hash of their text. All
-# documents count when the heuristics are weighed.
+# Different texts that train the scorer: at most about this many, chosen by a hash. All documents
+# count when the heuristics are weighed.
 TRAINING_DOCUMENTS = 10_000
 FEATURES = 512
 # Documents that score at least this are good.
@@ -128,14 +128,16 @@ def train_scorer(docs: DataFrame, text_column: str = "text",
     """Weights of the quality scorer for this corpus; None if it has no documents."""
     text = docs.select(whole_text(text_column).alias("text"))
     # At most 3 ** heuristics rows, whatever the number of documents.
-    counts = {r["votes"]: r["count"] for r in text.groupBy(_voted("text").alias("votes")).count().collect()}
-    if not counts:
+    found = text.groupBy(_voted("text").alias("votes")).agg(
+        F.count(F.lit(1)).alias("count"), F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    if not found:
         return None
-    likely = posteriors(counts)
-    share = min(1.0, training_documents / sum(counts.values()))
+    likely = posteriors({r["votes"]: r["count"] for r in found})
+    share = min(1.0, training_documents / sum(r["texts"] for r in found))
     chosen = text.filter(F.pmod(F.xxhash64("text", F.lit("train")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = chosen.select(_voted("text").alias("votes"), _featured("text").alias("features")).limit(
-        2 * training_documents).collect()
+    sample = chosen.select(
+        F.xxhash64("text").alias("same"), _voted("text").alias("votes"), _featured("text").alias("features")
+    ).dropDuplicates(["same"]).limit(2 * training_documents).collect()
     if not sample:
         return None
     return _fitted(np.stack([np.frombuffer(r["features"], np.float32) for r in sample]),

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from reviewlens.llm.quality import _features, posteriors, scored
+from reviewlens.llm.quality import _features, posteriors, scored, train_scorer
 
 
 def made_up(kind, rng):
@@ -45,6 +45,15 @@ def test_repeated_phrases_late_in_a_text_lower_its_variety():
     assert _features(start + " the same few words again" * 160)[-1] < 0.3
 
 
+def test_copies_neither_fill_nor_empty_the_training_sample(spark, rows):
+    rng = random.Random(8)
+    texts = [made_up(kind, rng) for kind in ("prose", "prose", "shouting")]
+    table = rows([(i, texts[i % 3]) for i in range(1500)])
+    weights = train_scorer(table, training_documents=3)
+    assert weights is not None
+    assert weights.tolist() == pytest.approx(train_scorer(table).tolist())
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
 def test_nothing_to_learn_from(spark, rows, texts):
     assert [r["kept"] for r in scored(rows(texts)).collect()] == [False] * len(texts)

@@ -66,6 +66,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under the working folder and doesn't read any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def key_filter(keys: DataFrame, *columns: str, bits: int = FILTER_BITS) -> DataFrame:
     """A bitmap of the hashes of ``columns``, as rows of 32,768 bits; at most ``bits`` in all."""
     position = F.pmod(F.xxhash64(*columns), F.lit(bits)) + 1

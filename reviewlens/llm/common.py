@@ -108,3 +108,22 @@ def without(docs: DataFrame, dropped: DataFrame, column: str) -> DataFrame:
     flagged = may_hold(docs, key_filter(gone, "_gone"), column, flag="_maybe")
     kept = flagged.filter("_maybe").join(gone, F.col(column) == F.col("_gone"), "left_anti")
     return kept.unionByName(flagged.filter("not _maybe")).select(*names)
+
+
+def with_own_ids(docs: DataFrame, column: str, text_column: str, own: str) -> DataFrame:
+    """``docs`` with a column ``own`` that tells all documents apart even where ids repeat.
+
+    It equals the id, but for ids of several rows a hash of id and text; of rows that agree in both, one
+    is left. Rows without an id stay and have no other. Only rows with repeated ids are shuffled.
+    """
+    repeated = stored(docs.groupBy(F.col(column).alias("_shared")).count().filter("count > 1 and _shared is not null")
+                      .select("_shared"), "repeated-ids")
+    flagged = may_hold(docs, key_filter(repeated, "_shared"), column, flag="_maybe")
+    names = [f"`{name}`" for name in docs.columns]
+    again = (flagged.filter("_maybe").join(repeated, F.col(column) == F.col("_shared"), "left")
+             .withColumn(own, F.when(F.col("_shared").isNull(), F.col(column))
+                         .otherwise(F.xxhash64(column, text_column))))
+    several, single = again.filter("_shared is not null"), again.filter("_shared is null")
+    rest = flagged.filter("not _maybe").withColumn(own, F.col(column))
+    return (several.dropDuplicates([own]).select(*names, own).unionByName(single.select(*names, own))
+            .unionByName(rest.select(*names, own)))

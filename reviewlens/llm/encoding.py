@@ -58,6 +58,7 @@ class PieceEncoder:
         # How the model sees each common letter, and the space before a word.
         self.letters = {ord(c): self._seen(c) for c in map(chr, range(256)) if c.isalpha()}
         self.space = self._seen(" a")[:-len(self._seen("a"))]
+        self.last: dict[str, bool] = {"": False}
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, bytes] = {}
 
@@ -66,6 +67,13 @@ class PieceEncoder:
             text = self.tokenizer.normalizer.normalize_str(text)
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
+    def _ends_word(self, letter: str) -> bool:
+        """Whether a word that ends so still ends in a letter for the model, and not in a mark that joins what follows."""
+        if letter not in self.last:
+            seen = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+            self.last[letter] = letter.isalpha() and seen[-1:].isalpha()
+        return self.last[letter]
+
     def _ids(self, some: list[str]) -> list[list[int]]:
         """Ids of pieces; a word of common letters goes straight to the model, which is faster."""
         words = {}
@@ -96,7 +104,7 @@ class PieceEncoder:
         ends = {}
         for piece in new:
             stem = piece.rstrip(".,")
-            if stem != piece and stem[-1:].isalpha():
+            if stem != piece and self._ends_word(stem[-1:]):
                 ends[piece] = (stem, _BARE + piece[len(stem):])
         whole = {part for parts in ends.values() for part in parts if part not in self.ids}
         whole.update(piece for piece in new if piece not in ends)

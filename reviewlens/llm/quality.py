@@ -155,14 +155,18 @@ def quality_score(text: Column, weights: np.ndarray | None) -> Column:
     return score(text)
 
 
+def learned_score(docs: DataFrame, text_column: str = "text") -> Column:
+    """Quality score of the documents' texts, by a scorer that is trained on them now; null or blank texts score 0."""
+    small_batches(docs.sparkSession)
+    return quality_score(whole_text(text_column), train_scorer(docs, text_column))
+
+
 def scored(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``quality_score`` and ``kept``; texts that are null or blank score 0.
+    """``docs`` with ``quality_score`` and ``kept``, which replace columns of these names; blank texts score 0.
 
     Equal texts score alike. The input's other columns, nulls and repeated rows stay as they are.
     """
-    small_batches(docs.sparkSession)
-    weights = train_scorer(docs, text_column)
-    return (docs.withColumn("quality_score", quality_score(whole_text(text_column), weights))
+    return (docs.withColumn("quality_score", learned_score(docs, text_column))
             .withColumn("kept", F.col("quality_score") >= GOOD))
 
 

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reviewlens.llm.chunk_encoding import chunks, encode_documents
+from reviewlens.llm.encoding import PieceEncoder, pieces
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -34,3 +35,15 @@ def test_ids_and_text_match_the_tokenizer(spark, rows, name):
         ids = tokenizer.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_letter_before_full_stops_and_commas(name):
+    path = os.path.join(FOLDER, name)
+    texts = [f"a{c}, {c}." for c in map(chr, range(0x110000)) if c.isalpha()]
+    expected = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    known, cut = PieceEncoder(path), [pieces(text) for text in texts]
+    known.learn(cut)
+    wrong = [text for text, own, e in zip(texts, cut, expected)
+             if np.frombuffer(known.encoded(own), "<u4").tolist() != e.ids]
+    assert not wrong

@@ -34,3 +34,22 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_documents_that_share_an_id_are_told_apart(spark):
+    # made-up documents: repeated ids with equal and with different texts, and columns that stages use inside
+    a, b, c, d = (prose(seed) for seed in (1, 2, 3, 4))
+    rows = [(5, a), (9, a), (5, b), (7, c), (7, c), (5, d), (8, d + " and more"), (None, prose(5))]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "no", 0) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, _own int")
+    found = {}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+        assert {(r["kept"], r["_own"]) for r in docs.collect()} == {("no", 0)}
+        found[name] = sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
+    assert len(found["quality"]) == len(rows)
+    assert found["exact duplicates"] == sorted([(9, a), (5, b), (7, c), (5, d), (8, d + " and more"), (0, prose(5))])
+    texts = {t for _, t in found["near duplicates"]}
+    assert {a, b, c, prose(5)} <= texts and len(texts & {d, d + " and more"}) == 1 and len(found["near duplicates"]) == 5
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {(r["doc_id"] or 0, r["text"]) for r in mixed} <= set(found["near duplicates"]) and len(mixed) >= 3

@@ -8,15 +8,16 @@ reads. Stages are written as Parquet in between, so a lost executor costs no fin
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.llm.chunk_encoding import encode_documents
-from reviewlens.llm.common import stored, without
+from reviewlens.llm.common import stored, with_own_ids, without
 from reviewlens.llm.exact import exact_duplicates
 from reviewlens.llm.mixing import LEVELS, WEIGHTS, document_tree, mixture
 from reviewlens.llm.near import near_duplicates
-from reviewlens.llm.quality import scored
+from reviewlens.llm.quality import GOOD, learned_score
 
 # Tokens to keep when sources are mixed, as a share of those there are.
 MIXED_SHARE = 0.9
@@ -24,23 +25,33 @@ MIXED_SHARE = 0.9
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality scorer accepts; null and blank texts go."""
-    return scored(docs).filter("kept").select(*docs.columns)
+    return docs.filter(learned_score(docs) >= GOOD)
+
+
+def _chosen(docs: DataFrame, dropped: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``docs`` without those whose own ids ``dropped`` lists. Documents that share an id are judged each by itself."""
+    own = "_own"
+    while own in docs.columns:
+        own += "_"
+    told_apart = with_own_ids(docs, "doc_id", "text", own)
+    return without(told_apart, dropped(told_apart, own), own).select(*(f"`{name}`" for name in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text, that with the largest id; rows without an id stay."""
-    return without(docs, exact_duplicates(docs).filter("not kept"), "doc_id")
+    return _chosen(docs, lambda rows, own: exact_duplicates(rows, own).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id; rows without an id stay."""
-    return without(docs, near_duplicates(docs).filter("not kept"), "doc_id")
+    return _chosen(docs, lambda rows, own: near_duplicates(rows, own).filter("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents chosen so that sources come near their target weights, each at most once."""
-    chosen = mixture(document_tree(docs), LEVELS, WEIGHTS, share=MIXED_SHARE, max_epochs=1.0)
-    return without(docs, chosen.filter("copies = 0"), "doc_id")
+    return _chosen(docs, lambda rows, own: mixture(
+        document_tree(rows.withColumn("doc_id", rows[own])), LEVELS, WEIGHTS, share=MIXED_SHARE, max_epochs=1.0)
+        .filter("copies = 0").withColumnRenamed("doc_id", own))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

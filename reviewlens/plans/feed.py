@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import is_directory, run_path
 from reviewlens.sources import read_table, table_path
-from reviewlens.streaming import aggregates, ingest
+from reviewlens.streaming import aggregates, bursts, ingest
 
 FEED_FILE = "review_feed.parquet"
 
@@ -73,6 +73,12 @@ def streaming_category_review_counts(spark: SparkSession, data_dir: str) -> Data
     return aggregates.final_category_counts(spark, out)
 
 
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that got at least three reviews within a day, by windows that start every six hours."""
+    out = _run_aggregate(spark, "review_bursts", lambda: bursts.burst_counts(_feed(spark, data_dir)))
+    return bursts.final_bursts(spark, out)
+
+
 # Line classification, as in the feed jobs: one JSON object, a non-empty string
 # review_id, and stars absent, null or a number from 1 to 5.
 _CLASSIFIED = """
@@ -133,3 +139,14 @@ WITH cats AS (SELECT DISTINCT business_id, category FROM (
 SELECT c.category, count(*) AS n_reviews FROM ({_CURRENT}) r JOIN cats c ON r.business_id = c.business_id
 GROUP BY c.category
 """
+
+REVIEW_BURSTS_SQL = f"""
+WITH on_time AS (
+  SELECT DISTINCT ON (value) business_id, stars, moment FROM (
+    SELECT *, CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+                   THEN TRY_CAST(date AS TIMESTAMP) END AS moment FROM ({_VALID}))
+  WHERE business_id IS NOT NULL AND arrived_at BETWEEN moment AND moment + INTERVAL 24 HOUR)
+SELECT business_id, time_bucket(INTERVAL 6 HOUR, moment) - k * INTERVAL 6 HOUR AS window_start,
+       count(*) AS n_reviews, avg(stars) AS mean_stars
+FROM on_time, range(4) t(k) GROUP BY ALL HAVING count(*) >= 3
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for this workload on any cluster size: adaptive execution
 # re-plans joins and shuffle sizes from runtime statistics and splits hot keys.
@@ -76,6 +76,13 @@ def materialize(df, expensive: bool = False):
     return out
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder of the working folder, and read from there."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

@@ -1,14 +1,16 @@
 """Feed ingestion as a stream: stop/resume, re-sends, rejects and aggregates."""
 
 import glob
+import json
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from reviewlens.sources import read_table
-from reviewlens.streaming import aggregates, ingest
+from reviewlens.streaming import aggregates, bursts, ingest
 from reviewlens.streaming.feed import (classify_lines, current_records, first_sends,
                                        rejected_lines, valid_records)
 
@@ -142,6 +144,35 @@ def test_ratings_over_several_batches_follow_edits_and_survive_a_restart(spark,
     assert rows_of(aggregates.final_business_ratings(spark, f"{base}/log").collect()) == rows_of(expected.collect())
 
 
+def test_bursts_forget_old_lines_and_do_not_depend_on_batches(spark):
+    # Made-up lines of 40 days, in order of arrival: each is sent twice, some arrive too late.
+    base, days = tempfile.mkdtemp(prefix="bursts-test-"), 40
+    lines = []
+    for hour in range(days * 24):
+        written = datetime(2024, 1, 1) + timedelta(hours=hour)
+        line = json.dumps({"review_id": f"r{hour}", "business_id": f"b{hour // 30 % 5}", "stars": hour % 5 + 1, "date": str(written)})
+        lines += [(written + timedelta(hours=late), line) for late in (0, 24, 25)]
+    rows = [(k, at, line) for k, (at, line) in enumerate(sorted(lines))]
+    feed = spark.createDataFrame(rows, "line_no bigint, arrived_at timestamp, value string")
+
+    def run(name, parts):
+        for part in range(parts):
+            path = f"{base}/{name}/part{part}"
+            feed.filter(F.floor(F.col("line_no") * parts / len(rows)) == part).coalesce(1).write.parquet(path)
+            counts = bursts.burst_counts(ingest.read_feed_stream(spark, f"{base}/{name}", max_files_per_trigger=1, recursive=True))
+            query = aggregates.start_changelog(counts, f"{base}/{name}-log", f"{base}/{name}-cp")
+            ingest.run_to_end([query])
+            kept = [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
+            yield kept[-1]
+
+    whole, kept = list(run("whole", 1)), list(run("parts", 10))
+    assert max(whole + kept) < 100  # of 960 different lines
+    found = [rows_of(bursts.final_bursts(spark, f"{base}/{name}-log").collect()) for name in ("whole", "parts")]
+    assert found[0] == found[1] and len(found[0]) > 100
+    # A day of hourly reviews, each counted once.
+    assert max(r[2] for r in found[0]) == 24
+
+
 def test_aggregates_over_a_feed_without_files_are_empty(spark):
     base = tempfile.mkdtemp(prefix="empty-feed-")
     os.makedirs(f"{base}/src")

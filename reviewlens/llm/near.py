@@ -134,15 +134,15 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select(F.col("a").alias("id"), F.col("label").alias("component"))
 
 
-def joined_up(known: DataFrame, links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` after further links; many links between two components count as one."""
-    found = stored(links, "near-found")
-    ends = [known.toDF(end, f"component_{end}") for end in ("a", "b")]
-    between = found.join(ends[0], "a").join(ends[1], "b").filter("component_a != component_b").select(
-        F.least("component_a", "component_b").alias("a"), F.greatest("component_a", "component_b").alias("b")).distinct()
-    merged = components(between).toDF("component", "whole")
-    return stored(known.join(merged, "component", "left").select("id", F.coalesce("whole", "component").alias("component")),
-                  "near-known")
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: one from each document ``a``, and those that its partners ``b`` need.
+
+    Of a document's partners, which are centres of its bands, the first stands for all: it is linked with
+    the others instead. Documents of a large group share their centres, so these links are mostly the same.
+    """
+    partners = links.groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("near"))
+    others = partners.select(F.col("near")[0].alias("a"), F.explode(F.expr("slice(near, 2, size(near))")).alias("b"))
+    return partners.select("a", F.col("near")[0].alias("b")).union(others.distinct())
 
 
 def confirmed_links(texts: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def pairs_by_rare_shingles(texts: DataFrame, known: DataFrame, wanted: DataFrame
 
 
 def near_components(texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``id`` and ``component`` of the sketched documents, one for each distinct set.
+    """``id`` and ``component`` of the sketched documents that have links, one for each distinct set.
 
     Documents that share a band are a bucket. All of them are compared with its centres; what is
     left is settled if it lies in one component. The documents of all other buckets are joined on
@@ -262,26 +262,22 @@ def near_components(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     centres = stored(
         members.join(central, "id").groupBy("band", "key", part.alias("part"))
         .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
-        .groupBy("band", "key").agg(F.collect_list("top").alias("centres")), "near-centres")
-    pairs = stored(members.join(centres, ["band", "key"]).select("id", F.explode("centres").alias("top"))
-                   .filter("id != -top.id").distinct(), "near-pairs")
-    # Most documents are settled by their most central partner, with one link each.
-    alone = sketches.select("id", F.col("id").alias("component"))
-    best = pairs.groupBy("id").agg((-F.max("top")["id"]).alias("centre"))
-    known = joined_up(alone, confirmed_links(texts, sketches.join(alone, "id"), best))
-    every = pairs.select("id", (-F.col("top.id")).alias("centre")).select(
-        F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")).distinct()
-    known = joined_up(known, confirmed_links(texts, sketches.join(known, "id"), every))
-
-    others = (members.join(centres, ["band", "key"])
-              .filter(~F.exists("centres", lambda top: top["id"] == -F.col("id"))).select("id", "band", "key"))
-    apart = (others.join(known, "id").groupBy("band", "key")
+        .groupBy("band", "key").agg(F.collect_list(-F.col("top.id")).alias("centres")), "near-centres")
+    pairs = (members.join(centres, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
+             .filter("id != centre").distinct())
+    links = stored(thinned(confirmed_links(texts, sketches.withColumn("component", F.col("id")), pairs)), "near-found")
+    linked = components(links)
+
+    known = stored(sketches.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")), "near-known")
+    others = (members.join(centres, ["band", "key"]).filter(~F.array_contains("centres", F.col("id")))
+              .select("id", "band", "key"))
+    apart = (others.join(known.select("id", "component"), "id").groupBy("band", "key")
              .agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most"))
     left = stored(others.join(apart.select("band", "key"), ["band", "key"]).select("id").distinct(), "near-left")
     if left.isEmpty():
-        return known
-    full = stored(sketches.join(known, "id"), "near-known")
-    return joined_up(known, confirmed_links(texts, full, pairs_by_rare_shingles(texts, full, left)))
+        return linked
+    found = stored(confirmed_links(texts, known, pairs_by_rare_shingles(texts, known, left)), "near-found")
+    return linked if found.isEmpty() else components(links.union(found))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -295,4 +295,5 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
     size = F.octet_length("data").cast("bigint")
     return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
-                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.octet_length("kept").cast("bigint").alias("n_kept"))

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from reviewlens.llm.common import stored
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, maybe string, label int"
 
@@ -18,7 +19,7 @@ def test_stages_drop_what_they_should(spark):
     docs = spark.createDataFrame([(i, t, None if i == 5 else "en", f"s{i % 3}", 1, None, i) for i, t in texts.items()], COLUMNS)
     left = {}
     for name, stage in corpus_pipeline.STAGES[:4]:
-        docs = stage(spark, docs, "")
+        docs = stored(stage(spark, docs, ""), "test-stage")
         assert docs.columns == [c.split()[0] for c in COLUMNS.split(", ")]
         left[name] = {r["doc_id"] for r in docs.select("doc_id").collect()}
     assert left["quality"] == set(range(40)) | {100, 101}
@@ -32,7 +33,7 @@ def test_stages_drop_what_they_should(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, "")
+        docs = stored(stage(spark, docs, ""), "test-stage")
     assert docs.count() == 0
 
 
@@ -44,7 +45,7 @@ def test_documents_that_share_an_id_are_told_apart(spark):
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, _own int")
     found = {}
     for name, stage in corpus_pipeline.STAGES[:3]:
-        docs = stage(spark, docs, "")
+        docs = stored(stage(spark, docs, ""), "test-stage")
         assert {(r["kept"], r["_own"]) for r in docs.collect()} == {("no", 0)}
         found[name] = sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
     assert len(found["quality"]) == len(rows)

@@ -141,8 +141,10 @@ def thinned(links: DataFrame) -> DataFrame:
     the others instead. Documents of a large group share their centres, so these links are mostly the same.
     """
     partners = links.groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("near"))
-    others = partners.select(F.col("near")[0].alias("a"), F.explode(F.expr("slice(near, 2, size(near))")).alias("b"))
-    return partners.select("a", F.col("near")[0].alias("b")).union(others.distinct())
+    own, first = F.col("a"), F.col("near")[0]
+    return partners.select(F.explode(F.transform(
+        "near", lambda b: F.struct(F.when(b == first, own).otherwise(first).alias("a"), b.alias("b")))).alias("link")
+    ).select("link.*").distinct()
 
 
 def confirmed_links(texts: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -220,7 +222,8 @@ def _rarest(common: np.ndarray, seconds: bool):
 
 def pairs_by_rare_shingles(texts: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
     """All pairs (``id``, ``centre``) of wanted documents that may be near and aren't in one component yet."""
-    sets = stored(full_sets(texts, wanted).dropDuplicates(["id"]).join(known.select("id", "n", "component"), "id"), "near-open")
+    sizes = full_sets(texts, wanted).withColumn("n", F.expr("octet_length(shingles) div 8"))
+    sets = stored(sizes.dropDuplicates(["id", "n"]).join(known.select("id", "n", "component"), ["id", "n"]), "near-open")
     common = commonness(sets)
     kind = "key bigint, id bigint, n bigint, component bigint, most bigint"
     share = lambda most, sizes: f"{100 + NEAR_PERCENT} * {most} >= {NEAR_PERCENT} * ({sizes})"
@@ -252,17 +255,17 @@ def near_components(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     their rarest shingles, which misses no link.
     """
     # Sets of one or two shingles are near equal sets only, and those are one document here.
-    sketches = stored(sketches.filter("n > 2").select("id", "n", "bands"), "near-distinct")
+    sketches = sketches.filter("n > 2")
     buckets = sketches.select("id", F.posexplode("bands").alias("band", "key"))
     shared = stored(buckets.groupBy("band", "key").count().filter("count > 1"), "near-bands")
     members = stored(buckets.join(shared, ["band", "key"]), "near-members")
     # Central documents are those that share most buckets with most others.
     central = members.groupBy("id").agg(F.sum("count").alias("weight"))
-    part = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(CENTRES))
+    part, place = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(CENTRES)), F.struct("weight", (-F.col("id")).alias("id"))
+    tops = [F.max(F.when(part == k, place)) for k in range(CENTRES)]
     centres = stored(
-        members.join(central, "id").groupBy("band", "key", part.alias("part"))
-        .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
-        .groupBy("band", "key").agg(F.collect_list(-F.col("top.id")).alias("centres")), "near-centres")
+        members.join(central, "id").groupBy("band", "key")
+        .agg(F.array_compact(F.array(*(-top["id"] for top in tops))).alias("centres")), "near-centres")
     pairs = (members.join(centres, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
              .filter("id != centre").distinct())
     links = stored(thinned(confirmed_links(texts, sketches.withColumn("component", F.col("id")), pairs)), "near-found")
@@ -293,11 +296,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         texts, _sketched, "id bigint, n bigint, same binary, bands array<bigint>"), "near-sketches")
     # Equal sets are linked whatever the threshold, so one document stands for all of them.
     sets = stored(sketches.filter("same is not null and id is not null").groupBy("same")
-                  .agg(F.min("id").alias("first")), "near-same")
-    linked = near_components(texts, sketches.join(sets.select(F.col("first").alias("id"), "same"), ["id", "same"])
-                             .dropDuplicates(["id"]))
-    found = stored(sets.join(linked.withColumnRenamed("id", "first"), "first", "left")
-                   .select("same", F.coalesce("component", "first").alias("component_id")), "near-components")
+                  .agg(F.min(F.struct("id", "n", "bands")).alias("first")).select("same", "first.*"), "near-same")
+    linked = near_components(texts, sets.drop("same"))
+    found = stored(sets.join(linked, "id", "left").select("same", F.coalesce("component", "id").alias("component_id")),
+                   "near-components")
     return sketches.select("id", "n", "same").join(found, "same", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),

@@ -1,10 +1,10 @@
-"""Jobs on what reviews say over time and by category, and the stored review facts."""
+"""Jobs on what reviews say over time and by category, how competitors compare, and the stored review facts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import insights as ops
+from reviewlens.operators import competition, insights as ops
 from reviewlens.session import run_path
 from reviewlens.sources import read_table
 from reviewlens.sources.readers import scan_format, table_path
@@ -26,6 +26,11 @@ def elite_trust_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.elite_trust_test(read_table(spark, data_dir, "review"), read_table(spark, data_dir, "users"))
 
 
+def nearby_competitor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each open business's rating ranks among those of its category within 10 km."""
+    return competition.nearby_competitor_rank(read_table(spark, data_dir, "business"))
+
+
 def review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis-ready review table, written to the shared working folder and read back."""
     review = scan_format(spark, table_path(data_dir, "review"), "parquet",
@@ -94,3 +99,20 @@ SELECT review_id, r.business_id, r.user_id, r.stars, moment::DATE AS review_date
          list_transform(string_split(elite, ','), lambda t: trim(t, E' \t\n\r\f\v')), strftime(moment, '%Y')), false) END AS was_elite
 FROM latest r LEFT JOIN listed USING (business_id) LEFT JOIN users u ON u.user_id = r.user_id
 """
+
+NEARBY_COMPETITOR_RANK_SQL = """
+WITH places AS (
+  SELECT business_id, avg(stars) AS rating, min({'lat': radians(latitude), 'lon': radians(longitude)}) AS at FROM business
+  WHERE is_open = 1 AND stars IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY 1),
+tokens AS (
+  SELECT DISTINCT business_id, trim(unnest(string_split(categories, ',')), e' \t\n\r\f\v') AS category FROM business),
+listed AS (SELECT * FROM places JOIN tokens USING (business_id) WHERE category <> ''),
+near AS (
+  SELECT a.business_id, a.category, count(*) AS n, count(*) FILTER (b.rating > a.rating + 1e-9) AS better
+  FROM listed a JOIN listed b ON a.category = b.category AND a.business_id <> b.business_id
+   AND 2 * 6371 * asin(least(1, sqrt(sin((b.at.lat - a.at.lat) / 2) ** 2
+       + cos(a.at.lat) * cos(b.at.lat) * sin((b.at.lon - a.at.lon) / 2) ** 2))) <= 10
+  GROUP BY ALL)
+SELECT business_id, category, rating, coalesce(n, 0) AS n_competitors, coalesce(better, 0) + 1 AS rank
+FROM listed LEFT JOIN near USING (business_id, category)
+"""

@@ -14,8 +14,12 @@ SCALE = 8
 _LEAST = -(1 << 63)
 
 
+def _below(hashes: Column, scale: int) -> Column:
+    return F.filter(hashes, lambda h: h < _LEAST + (1 << 64) // scale)
+
+
 def _retained(hashes: Column, scale: int) -> Column:
-    below = F.filter(hashes, lambda h: h < _LEAST + (1 << 64) // scale)
+    below = _below(hashes, scale)
     return F.when(F.size(below) > 0, F.array_sort(F.array_distinct(below))).otherwise(
         F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull()))
 
@@ -51,10 +55,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(common / total)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` holds too; 1.0 for an empty part."""
-    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(part, whole)) / F.size(part))
+def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
+    """Estimated share of the shingles of ``part`` that ``whole`` holds too; 1.0 for an empty part.
+
+    Only hashes below the threshold tell, as a longer text retains no others. A short part may have
+    none; its containment is unknown then, and null.
+    """
+    telling = _below(part, scale)
+    return F.when(F.size(part) == 0, F.lit(1.0)).when(
+        F.size(telling) > 0, F.size(F.array_intersect(telling, whole)) / F.size(telling))
 
 
 def merged(a: Column, b: Column, scale: int = SCALE) -> Column:

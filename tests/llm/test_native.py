@@ -59,3 +59,12 @@ def test_archive_round_trip(spark, tmp_path):
                      4: ("response", None, 5, "u"), 5: ("response", None, 5, "u"), None: ("response", None, 1, "u")}
     write_warc(table.limit(0), str(tmp_path / "b"))
     assert read_warc(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_short_passages_are_never_judged_absent_from_their_text(spark):
+    words = [f"w{k}" for k in range(2000)]
+    rows = [(" ".join(words[k:k + 10]), " ".join(words)) for k in range(0, 1990, 10)] + [("", "a b"), ("x y z", " ".join(words))]
+    table = spark.createDataFrame(rows, "part string, whole string").select(sketch(F.col("part")).alias("p"), sketch(F.col("whole")).alias("w"))
+    *inside, empty, other = (r[0] for r in table.select(containment(F.col("p"), F.col("w"))).collect())
+    assert set(inside) == {1.0, None} and inside.count(1.0) > 80
+    assert empty == 1.0 and other in (0.0, None)

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from reviewlens.operators.competition import nearby_competitor_rank
-from reviewlens.operators.similar import similar_businesses
+from reviewlens.operators.similar import alike_in_blocks, similar_businesses
 
 LISTING = "business_id string, is_open bigint, stars double, latitude double, longitude double, categories string"
 
@@ -85,3 +85,11 @@ def test_similar_businesses_equal_brute_force(spark, monkeypatch):
 def test_empty_tables(spark):
     assert nearby_competitor_rank(spark.createDataFrame([], LISTING)).count() == 0
     assert similar_businesses(spark.createDataFrame([], "user_id string, business_id string")).count() == 0
+
+
+def test_only_the_best_partners_of_each_block_leave_it(spark, monkeypatch):
+    monkeypatch.setattr("reviewlens.operators.similar.BLOCKS", 2)
+    # 200 businesses with the same three reviewers make 39,800 pairs.
+    rows = [(b, 3, 0, [1, 2, 3]) for b in range(200)]
+    found = alike_in_blocks(spark.createDataFrame(rows, "b bigint, n bigint, busy bigint, users array<bigint>"), 4, 2).collect()
+    assert len(found) == 200 * 2 * 4 and {(r["n_shared"], r["n_either"]) for r in found} == {(3, 3)}

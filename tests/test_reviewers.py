@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from reviewlens.operators import history
-from reviewlens.operators.recommend import business_recommendations
+from reviewlens.operators.recommend import best_unseen, business_blocks, business_recommendations, may_be_better
 from reviewlens.operators.reputation import reviewer_adjusted_ratings, reviewer_trust
 from reviewlens.operators.star_model import review_star_model
 
@@ -129,3 +129,22 @@ def test_recommendations_follow_taste_where_popularity_does_not(spark):
     others = found[~found.user_id.isin(["u0", "new"]) & found.business_id.ne("unseen")]
     own = [int(u[1:]) % 2 == int(b[1:]) % 2 for u, b in zip(others.user_id, others.business_id)]
     assert np.mean(own) > 0.95  # by popularity it would be a half
+
+
+def test_users_meet_only_businesses_that_may_be_among_their_best(spark, monkeypatch):
+    monkeypatch.setattr("reviewlens.operators.recommend.LONGEST", 20)
+    monkeypatch.setattr("reviewlens.operators.recommend.BUSINESSES_IN_BLOCK", 30)
+    draw = np.random.default_rng(2)
+    # A few businesses are far better known than the rest, so their vectors are longer.
+    x, y = draw.normal(size=(50, 3)), draw.normal(size=(300, 3)) * (1 + np.arange(300)[:, None]) ** -0.8
+    seen = [sorted({int(b) for b in draw.integers(0, 12 if u else 300, 4 if u else 900)}) for u in range(50)]
+    visits = spark.createDataFrame([(u, "AZ", x[u].tolist(), seen[u]) for u in range(50)], "u bigint, state string, x array<double>, seen array<bigint>")
+    places = spark.createDataFrame([(b, "AZ", y[b].tolist()) for b in range(300)], "b bigint, state string, x array<double>")
+    found = best_unseen(visits, places, 5).toPandas()
+    for u in range(50):
+        scores = np.delete(y @ x[u], seen[u])
+        best = found[found.u == u].score.sort_values(ascending=False).to_numpy()
+        assert best[:5] == pytest.approx(np.sort(scores)[::-1][:5])
+        assert not set(found[found.u == u].b) & set(seen[u])
+    known = spark.createDataFrame([(u, "AZ", 10.0) for u in range(50) for _ in range(5)], "u bigint, state string, score double")
+    assert may_be_better(visits, known, business_blocks(places), 5).count() == 0

@@ -8,7 +8,7 @@ import pytest
 
 from reviewlens.operators import history
 from reviewlens.operators.recommend import best_unseen, business_blocks, business_recommendations, may_be_better
-from reviewlens.operators.reputation import reviewer_adjusted_ratings, reviewer_trust
+from reviewlens.operators.reputation import beside, reviewer_adjusted_ratings, reviewer_trust
 from reviewlens.operators.star_model import review_star_model
 
 RATINGS = "user_id string, business_id string, stars double"
@@ -148,3 +148,10 @@ def test_users_meet_only_businesses_that_may_be_among_their_best(spark, monkeypa
         assert not set(found[found.u == u].b) & set(seen[u])
     known = spark.createDataFrame([(u, "AZ", 10.0) for u in range(50) for _ in range(5)], "u bigint, state string, score double")
     assert may_be_better(visits, known, business_blocks(places), 5).count() == 0
+
+
+def test_values_of_a_round_are_not_broadcast(spark):
+    pairs, trust = spark.createDataFrame([(1, 2), (1, 3)], "u bigint, b bigint"), spark.createDataFrame([(1, 0.5)], "u bigint, trust double")
+    joined = beside(pairs, trust, "u")
+    assert {tuple(r) for r in joined.collect()} == {(1, 2, 0.5), (1, 3, 0.5)}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.operators import history
 from reviewlens.operators.recommend import best_unseen, business_blocks, business_recommendations, may_be_better
 from reviewlens.operators.reputation import beside, reviewer_adjusted_ratings, reviewer_trust
-from reviewlens.operators.star_model import review_star_model
+from reviewlens.operators.star_model import in_even_parts, review_star_model
 
 RATINGS = "user_id string, business_id string, stars double"
 
@@ -155,3 +156,10 @@ def test_values_of_a_round_are_not_broadcast(spark):
     joined = beside(pairs, trust, "u")
     assert {tuple(r) for r in joined.collect()} == {(1, 2, 0.5), (1, 3, 0.5)}
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_is_dealt_evenly_from_one_large_file(spark, monkeypatch):
+    monkeypatch.setattr("reviewlens.operators.star_model.ROWS_IN_TASK", 100)
+    rows = spark.range(2000).selectExpr("cast(id as string) as review_id", "'good' as text").coalesce(1)
+    sizes = [r["count"] for r in in_even_parts(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 200

@@ -22,7 +22,7 @@ BUSIEST = 8
 # Businesses are compared in at least so many blocks, of at most about LARGEST reviewers each.
 BLOCKS, LARGEST = 8, 4_000_000
 # Pairs of businesses counted at a time.
-BLOCK = 4_000_000
+BLOCK = 500_000
 # Twice nine decimal places in whole numbers tell apart all fractions of up to a billion users.
 SCALE = 1_000_000_000
 

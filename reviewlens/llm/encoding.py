@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import gc
 import re
-import struct
+import string
 from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Pieces that a worker remembers, about 200 bytes each and as much again for their text; when there
-# are more, it starts afresh.
+# Pieces that a worker remembers, about 200 bytes each and as much again for their text; when half
+# as many are new, it forgets those not met since the last time.
 REMEMBERED = 700_000
 # No token of a split-at-words tokenizer reaches over a single space between two visible characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # White space other than the space and the line end.
-_ODD_SPACE = re.compile(r"[^\S \n]")
+_ODD_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 # Marks a piece without a space before it; no text holds this code point.
 _BARE = "\ud800"
+# Stand for the cut and the mark above where Arrow holds the text; texts that have them are encoded by themselves.
+_ARROW_CUT, _ARROW_BARE = "\x1e", "\x1f"
 
 
 def pieces(text: str, bare: bool = True) -> list[str]:
@@ -30,7 +35,7 @@ def pieces(text: str, bare: bool = True) -> list[str]:
     if not text:
         return []
     found = []
-    if not _ODD_SPACE.search(text):
+    if not any(map(text.__contains__, _ODD_SPACES)):
         for line in text.split("\n"):
             words = line.split(" ")
             if "" in words:
@@ -45,6 +50,15 @@ def pieces(text: str, bare: bool = True) -> list[str]:
     return [_BARE + first if bare else first, *rest]
 
 
+def _joined_pieces(text: str) -> str:
+    """The pieces of ``text`` as one string that Arrow can hold and cut."""
+    if "  " in text or "\n\n" in text or " \n" in text or "\n " in text or text.strip(" \n") != text \
+            or any(map(text.__contains__, _ODD_SPACES)):
+        return _ARROW_CUT.join(pieces(text)).replace(_BARE, _ARROW_BARE)
+    line_end = f"{_ARROW_CUT}{_ARROW_BARE}\n{_ARROW_CUT}{_ARROW_BARE}"
+    return _ARROW_BARE + text.replace(" ", _ARROW_CUT).replace("\n", line_end)
+
+
 class PieceEncoder:
     """Encodes as the tokenizer does, for tokenizers that split text at white space first."""
 
@@ -57,10 +71,16 @@ class PieceEncoder:
         self.joint = b" " if self.tokenizer.decoder is None else b""
         # How the model sees each common letter, and the space before a word.
         self.letters = {ord(c): self._seen(c) for c in map(chr, range(256)) if c.isalpha()}
+        self.plain_stays = all(seen == chr(c) for c, seen in self.letters.items() if c < 128)
+        self.packed = [token.to_bytes(4, "little") for token in range(1 + max(self.tokenizer.get_vocab().values()))]
         self.space = self._seen(" a")[:-len(self._seen("a"))]
+        # Marks that may end a word; those of special tokens stay with what stands before them.
+        special = {c for token in self.tokenizer.get_added_tokens_decoder().values() for c in token.content}
+        self.marks = "".join(c for c in string.punctuation if c not in special)
         self.last: dict[str, bool] = {"": False}
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, bytes] = {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
     def _seen(self, text: str) -> str:
         if self.tokenizer.normalizer:
@@ -74,18 +94,22 @@ class PieceEncoder:
             self.last[letter] = letter.isalpha() and seen[-1:].isalpha()
         return self.last[letter]
 
-    def _ids(self, some: list[str]) -> list[list[int]]:
-        """Ids of pieces; a word of common letters goes straight to the model, which is faster."""
-        words = {}
+    def _encode(self, some: Iterable[str]) -> None:
+        """Remember the ids of pieces; a word of common letters goes straight to the model, which is faster."""
+        ids, tokenize, packed, others = self.ids, self.tokenizer.model.tokenize, self.packed, []
         for piece in some:
-            if piece.isalpha() and max(piece) <= "\xff":
-                words[piece] = [token.id for token in self.tokenizer.model.tokenize(
-                    self.space + piece.translate(self.letters))]
-        others = [piece for piece in some if piece not in words]
+            word, space = (piece[1:], "") if piece[:1] == _BARE else (piece, self.space)
+            plain = word.isascii()
+            if word.isalpha() and (plain or max(word) <= "\xff"):
+                if not (plain and self.plain_stays):
+                    word = word.translate(self.letters)
+                ids[piece] = b"".join([packed[token.id] for token in tokenize(space + word)])
+            else:
+                others.append(piece)
         encoded = self.tokenizer.encode_batch_fast(
             [piece[1:] if piece[:1] == _BARE else " " + piece for piece in others], add_special_tokens=False)
-        words.update(zip(others, (e.ids for e in encoded)))
-        return [words[piece] for piece in some]
+        for piece, found in zip(others, encoded):
+            ids[piece] = b"".join([packed[token] for token in found.ids])
 
     def learn(self, texts: Iterable[list[str]], decode: bool = False) -> None:
         """Encode the pieces of some texts that aren't known yet."""
@@ -96,30 +120,55 @@ class PieceEncoder:
             gc.enable()
 
     def _learn(self, texts: Iterable[list[str]], decode: bool) -> None:
-        if len(self.ids) + len(self.decoded) > self.remembered:
-            self.ids.clear()
-            self.decoded.clear()
-        new = [piece for piece in set().union(*texts) if piece not in self.ids]
+        if 2 * (len(self.ids) + len(self.decoded)) > self.remembered:
+            self.older, self.ids, self.decoded = (self.ids, self.decoded), {}, {}
+        new = set().union(*texts).difference(self.ids)
+        # What is still in use moves on from the older half.
+        again = [piece for piece in new if piece in self.older[0]]
+        for known, older in zip((self.ids, self.decoded), self.older):
+            if older:
+                known.update((piece, older[piece]) for piece in again)
+        new.difference_update(again)
         # Letters and the marks after them never share a token, so a word is encoded once for all endings.
         ends = {}
         for piece in new:
-            stem = piece.rstrip(".,")
+            stem = piece.rstrip(self.marks)
             if stem != piece and self._ends_word(stem[-1:]):
                 ends[piece] = (stem, _BARE + piece[len(stem):])
         whole = {part for parts in ends.values() for part in parts if part not in self.ids}
         whole.update(piece for piece in new if piece not in ends)
         whole = list(whole)
-        ids = self._ids(whole)
-        for piece, own in zip(whole, ids):
-            self.ids[piece] = struct.pack(f"<{len(own)}I", *own)
+        self._encode(whole)
         for piece, (stem, end) in ends.items():
             self.ids[piece] = self.ids[stem] + self.ids[end]
         if decode:
+            ids = [memoryview(self.ids[piece]).cast("I").tolist() for piece in whole]
             for piece, text in zip(whole, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
                 self.decoded[piece] = text.encode()
             for piece, (stem, end) in ends.items():
                 self.decoded[piece] = self.decoded[stem] + self.joint + self.decoded[end]
 
+    def encoded_texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text, as little-endian unsigned 32-bit integers.
+
+        Arrow cuts the texts and numbers their pieces, so only distinct ones are looked up.
+        """
+        alone = [at for at, text in enumerate(texts) if _ARROW_CUT in text or _ARROW_BARE in text]
+        joined = [_joined_pieces(text) for text in texts]
+        for at in alone:
+            joined[at] = _ARROW_BARE
+        cut = pc.split_pattern(pa.array(joined, pa.string()), _ARROW_CUT)
+        numbered = cut.flatten().dictionary_encode()
+        found = [_BARE + piece[1:] if piece[:1] == _ARROW_BARE else piece
+                 for piece in numbered.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        self.learn([found])
+        ids = pa.array([self.ids[piece] for piece in found], pa.large_binary()).take(numbered.indices)
+        every = pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+        for at in alone:
+            own = self.tokenizer.encode_batch_fast([texts[at]], add_special_tokens=False)[0].ids
+            every[at] = np.array(own, "<u4").tobytes()
+        return every
+
     def encoded(self, found: list[str]) -> bytes:
         """Ids of learned pieces, as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.ids.__getitem__, found))

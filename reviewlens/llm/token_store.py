@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType
 
-from reviewlens.llm.common import whole_text
-from reviewlens.llm.encoding import encoder, pieces
+from reviewlens.llm.common import mapped, whole_text
+from reviewlens.llm.encoding import encoder
 from reviewlens.session import run_path
 
 BLOCK_IDS = 1 << 16
@@ -57,7 +57,7 @@ def from_planes(planes: list[bytes], n_ids: int, bits: bool = False) -> np.ndarr
     return np.ascontiguousarray(found.T).reshape(-1).view("<u4")
 
 
-def _blocks(tokenizer: str, end_id: int, block_ids: int, bits: bool, texts_at_once: int = 128):
+def _blocks(tokenizer: str, end_id: int, block_ids: int, bits: bool):
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,15 +81,11 @@ def _blocks(tokenizer: str, end_id: int, block_ids: int, bits: bool, texts_at_on
             return pa.RecordBatch.from_pylist([row], _BLOCK)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, texts_at_once):
-                part = batch.slice(at, texts_at_once)
-                cut = [pieces(text) for text in part["text"].to_pylist()]
-                encode.learn(cut)
-                for doc, found in zip(part["id"].to_pylist(), cut):
-                    docs.append((doc, first + len(held) // 4))
-                    held += encode.encoded(found) + end
-                    while len(held) > 4 * block_ids:
-                        yield take(block_ids)
+            for doc, ids in zip(batch["id"].to_pylist(), encode.encoded_texts(batch["text"].to_pylist())):
+                docs.append((doc, first + len(held) // 4))
+                held += ids + end
+                while len(held) > 4 * block_ids:
+                    yield take(block_ids)
         if held:
             yield take(len(held) // 4)
 
@@ -105,8 +101,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     no fixed order. An empty table gives an empty store.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text_column).alias("text"))
-    (rows.repartitionByRange("id").sortWithinPartitions("id")
-     .mapInArrow(_blocks(tokenizer, end_id, block_ids, bits), _BLOCK_SQL).write.parquet(path))
+    mapped(rows.repartitionByRange("id").sortWithinPartitions("id"),
+           _blocks(tokenizer, end_id, block_ids, bits), _BLOCK_SQL).write.parquet(path)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -47,3 +48,22 @@ def test_every_letter_before_full_stops_and_commas(name):
     wrong = [text for text, own, e in zip(texts, cut, expected)
              if np.frombuffer(known.encoded(own), "<u4").tolist() != e.ids]
     assert not wrong
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_whole_texts_match_the_tokenizer_while_pieces_are_forgotten(name):
+    path = os.path.join(FOLDER, name)
+    marks = [f"Word{a}{b} it's{a}{b}\nword's{b}" for a in string.punctuation for b in ["", *string.punctuation]]
+    texts = [text or "" for text in made_up_texts().values()] + marks + ["a\x1eb \x1f c", "one\x1f", "Été\n\nß! ", "\n", "<|endoftext|>! a|>"]
+    expected = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    known = PieceEncoder(path, remembered=200)
+    found = [ids for at in range(0, len(texts), 50) for ids in known.encoded_texts(texts[at:at + 50])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in expected]
+
+
+def test_a_word_is_encoded_once_for_all_marks_after_it(monkeypatch):
+    known, asked = PieceEncoder(os.path.join(FOLDER, "byte_bpe_50k.json")), []
+    encode = known._encode
+    monkeypatch.setattr(known, "_encode", lambda some: (asked.extend(some), encode(some)))
+    known.learn([["word!", "word?", "word;", "word)."]])
+    assert asked.count("word") == 1 and not {"word!", "word?", "word;", "word)."} & set(asked)

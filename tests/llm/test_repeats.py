@@ -1,11 +1,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
-from reviewlens.llm.repeats import WINDOW, repeated_windows, shared_stretches, without_repeats
+from reviewlens.llm.repeats import (_SYMBOL, WINDOW, _ring_order, _stable_order, repeated_windows, shared_stretches,
+                                    without_repeats)
 
 
 def brute_force(texts):
@@ -63,3 +65,14 @@ def test_crowded_anchors_are_split(spark, rows, monkeypatch):
 @pytest.mark.parametrize("texts", [[], [(1, "short"), (None, None)]])
 def test_nothing_to_remove(spark, rows, texts):
     assert [len(r["spans"]) for r in without_repeats(rows(texts)).collect()] == [0] * len(texts)
+
+
+def test_windows_are_ordered_by_packed_numbers():
+    rng = np.random.default_rng(3)
+    symbols = rng.integers(0, 3, 3000).astype(np.uint32)
+    symbols[1000:2000] = symbols[:1000]
+    windows = np.stack([np.roll(symbols, -_SYMBOL * k) for k in range(WINDOW // _SYMBOL)], axis=1)
+    ordered = windows[_ring_order(symbols)].tolist()
+    assert ordered == sorted(windows.tolist())
+    numbers = rng.integers(0, 1 << 32, 5000).astype(np.uint32) // 1000000
+    assert _stable_order(numbers).tolist() == np.argsort(numbers, kind="stable").tolist()
